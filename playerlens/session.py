@@ -4,6 +4,7 @@ shared folder for written tables and checkpoints."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Written tables, stream checkpoints and lineage cuts go below it, so they
-    survive the loss of any executor. Raises when the session names none.
+    survive the loss of any executor. A local-mode session without one gets
+    a fresh folder of its own; on a cluster a missing setting is an error,
+    since a machine-local folder would not survive an executor loss.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -38,7 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             d = None
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        d = tempfile.mkdtemp(prefix="playerlens-")
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
