@@ -16,7 +16,9 @@ from playerlens.operators.snapshot import build_snapshot
 from playerlens.plans import reports
 from playerlens.plans.kpi_jobs import AS_OF
 from playerlens.session import run_folder
-from playerlens.sources.tables import Tables
+from playerlens.operators.events import read_clean
+from playerlens.plans.event_jobs import actions_from_events, ingest_folder, read_actions_table, write_actions
+from playerlens.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -84,3 +86,19 @@ def approx_wager_quantiles(spark, folder) -> DataFrame:
 
 def sample_players(spark, folder) -> DataFrame:
     return reports.sample_players(_t(spark, folder).actions, 0.01)
+
+
+def ingest_action_events(spark, folder, out: "str | None" = None) -> DataFrame:
+    """Land the whole feed once (quarantine and upsert) and return the clean table."""
+    paths = ingest_folder(spark, table_path(folder, "action_events"), out)
+    return read_clean(spark, paths["clean"])
+
+
+def build_daily_action(spark, folder, out: "str | None" = None) -> DataFrame:
+    """Land the feed, derive action facts, write them partitioned by day and
+    return the written table."""
+    base = out or run_folder(spark, "actions")
+    paths = ingest_folder(spark, table_path(folder, "action_events"), base)
+    facts = f"{base}/daily_action"
+    write_actions(actions_from_events(read_clean(spark, paths["clean"])), facts)
+    return read_actions_table(spark, facts)
