@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.operators.prepare import play_gaps, seniority_by_day
 from playerlens.operators.snapshot import build_snapshot
-from playerlens.plans import reports
-from playerlens.plans.kpi_jobs import AS_OF
+from playerlens.plans import models, reports
+from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.session import run_folder
 from playerlens.operators.events import read_clean
 from playerlens.plans.event_jobs import actions_from_events, ingest_folder, read_actions_table, write_actions
@@ -102,3 +102,18 @@ def build_daily_action(spark, folder, out: "str | None" = None) -> DataFrame:
     facts = f"{base}/daily_action"
     write_actions(actions_from_events(read_clean(spark, paths["clean"])), facts)
     return read_actions_table(spark, facts)
+
+
+def player_segments(spark, folder) -> DataFrame:
+    """Eight k-means behavioural segments over standardized lifetime KPIs."""
+    return models.player_segments(_t(spark, folder).actions, k=8)
+
+
+def churn_model(spark, folder) -> DataFrame:
+    """Churn scores for every player active before the churn cutoff."""
+    return models.churn_model(_t(spark, folder).actions, CHURN_CUTOFF)
+
+
+def ggr_forecast(spark, folder) -> DataFrame:
+    """Forecast of revenue still to come for every player-day."""
+    return models.ggr_forecast(_t(spark, folder).actions)
