@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playerlens.semantics import DEFAULT, Semantics
 
@@ -85,3 +88,30 @@ def ratio(a: Column, b: Column) -> Column:
 def div0(a: Column, b: Column) -> Column:
     """a / b as double; 0 when either side is NULL or b is 0."""
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+
+
+# Money is summed as whole cents in 64-bit integers. Spark sums a
+# decimal(18,2) column into decimal(28,2), which no longer fits a long, so
+# every row would go through BigDecimal arithmetic; integer cents keep the
+# aggregation on primitive longs and stay exact. A total beyond 2^63 cents
+# fails loudly under ANSI arithmetic instead of wrapping.
+CENT = Decimal("0.01")
+
+
+def to_cents(x: "str | Column", dtype: T.DataType) -> Column:
+    """Whole cents of a money column as a long, NULL read as 0.
+
+    Exact for decimals with at most two decimal places; other numeric
+    types are rounded half-up to the cent.
+    """
+    c = _col(x)
+    if isinstance(dtype, T.DecimalType) and dtype.scale <= 2 and dtype.precision - dtype.scale <= 16:
+        cents = (c * F.lit(100)).cast("long")
+    else:
+        cents = (F.round(c.cast("decimal(38,4)"), 2) * F.lit(100)).cast("long")
+    return F.coalesce(cents, F.lit(0).cast("long"))
+
+
+def from_cents(cents: Column) -> Column:
+    """A sum of cents back as decimal(38,2), exactly."""
+    return cents.cast("decimal(38,0)") * F.lit(CENT)

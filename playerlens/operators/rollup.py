@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.functions.columns import first_days, gap_horizon, is_mobile, is_play
+from playerlens.functions.columns import first_days, gap_horizon, is_mobile, is_play, to_cents
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 # Component kinds:
-#   S   money sum over play rows meeting the condition, NULL read as 0
+#   S   money sum over play rows meeting the condition, NULL read as 0, in
+#       whole cents (a long; ``functions.columns.from_cents`` turns it back)
 #   P   1 when the day has a row meeting the condition (play test per semantics)
 #   R   count of play rows meeting the condition with a non-NULL dimension
 #   G   distinct non-NULL dimension values on the day's play rows
@@ -67,6 +68,11 @@ def condition(atoms: tuple[str, ...], semantics: Semantics) -> Column | None:
     return out
 
 
+def cents_column(measure: str) -> str:
+    """Name of the per-row whole-cents column of a money measure."""
+    return f"_cents_{measure}"
+
+
 def _and(*cs: Column | None) -> Column | None:
     out = None
     for c in cs:
@@ -81,14 +87,18 @@ def component_expr(
     semantics: Semantics = DEFAULT,
     row_filter: Column | None = None,
     custom: dict[str, Column] | None = None,
+    play: Column | None = None,
 ) -> Column:
-    play = is_play("type", semantics)
+    """The daily aggregate of one component. ``play`` is the play-row test,
+    passed in when many components share it."""
+    if play is None:
+        play = is_play("type", semantics)
     day_base = play if semantics.day_flags_need_play else None
     cond = condition(comp.cond, semantics)
     k = comp.kind
     if k == "S":
         test = _and(play, cond, row_filter)
-        return F.sum(F.when(test, F.coalesce(F.col(comp.arg), F.lit(0))).otherwise(F.lit(0)))
+        return F.sum(F.when(test, F.col(cents_column(comp.arg))).otherwise(F.lit(0)))
     if k == "P":
         test = _and(day_base, cond, row_filter)
         if test is None:
@@ -133,7 +143,12 @@ def daily_components(
     seen: dict[str, Component] = {}
     for c in components:
         seen.setdefault(c.name, c)
-    aggs = [component_expr(c, semantics, row_filter, custom).alias(n) for n, c in seen.items()]
+    play = is_play("type", semantics)
+    money = sorted({c.arg for c in seen.values() if c.kind == "S"})
+    if money:
+        types = dict((f.name, f.dataType) for f in actions.schema.fields)
+        actions = actions.select("*", *[to_cents(m, types[m]).alias(cents_column(m)) for m in money])
+    aggs = [component_expr(c, semantics, row_filter, custom, play).alias(n) for n, c in seen.items()]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
     return actions.groupBy(*KEY, "day").agg(*aggs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from playerlens.functions.columns import calendar_window, is_mobile, is_play, to_date_lit
+from playerlens.functions.columns import calendar_window, from_cents, is_mobile, is_play, to_date_lit
 from playerlens.operators.rollup import Component
 from playerlens.plans.catalog import (
     DIMENSION_ACTION,
@@ -33,8 +33,11 @@ class _Registry(Evaluator):
     def __init__(self) -> None:
         self.intermediates: dict[str, Column] = {}
 
-    def _reg(self, name: str, expr: Column) -> Column:
-        self.intermediates.setdefault(name, expr)
+    def _reg(self, name: str, build) -> Column:
+        """Register intermediate ``name`` (built by ``build()`` on first use)
+        and return a reference to it."""
+        if name not in self.intermediates:
+            self.intermediates[name] = build()
         return F.col(name)
 
 
@@ -77,32 +80,32 @@ class ProfileEvaluator(_ActionsBase):
 
     def S(self, m, *cond):
         c = self._comp("S", MEASURE_ACTION[m], cond)
-        return self._reg(f"p_{c}", F.sum(F.col(c)))
+        return self._reg(f"p_{c}", lambda: from_cents(F.sum(F.col(c))))
 
     def S_recent(self, m, n, *cond):
         last = self._need_as_of()
         c = self._comp("S", MEASURE_ACTION[m], cond)
         return self._reg(
             f"p_{c}__last{n}",
-            F.sum(F.when(calendar_window(n, last), F.col(c)).otherwise(F.lit(0))),
+            lambda: from_cents(F.sum(F.when(calendar_window(n, last), F.col(c)).otherwise(F.lit(0)))),
         )
 
     def DAYS(self, *cond):
         c = self._comp("P", None, cond)
-        return self._reg(f"p_{c}", F.sum(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.sum(F.col(c)))
 
     def DAYS_recent(self, n):
         last = self._need_as_of()
         c = self._comp("P")
-        return self._reg(f"p_{c}__last{n}", F.sum(F.when(calendar_window(n, last), F.col(c)).otherwise(F.lit(0))))
+        return self._reg(f"p_{c}__last{n}", lambda: F.sum(F.when(calendar_window(n, last), F.col(c)).otherwise(F.lit(0))))
 
     def ROWS(self, dim, *cond):
         c = self._comp("R", DIMENSION_ACTION[dim], cond)
-        return self._reg(f"p_{c}", F.sum(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.sum(F.col(c)))
 
     def GSUM(self, dim, *cond):
         c = self._comp("G", DIMENSION_ACTION[dim], cond)
-        return self._reg(f"p_{c}", F.sum(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.sum(F.col(c)))
 
     def DISTINCT(self, dim):
         return F.coalesce(F.col(self._distinct(dim)), F.lit(0))
@@ -112,23 +115,23 @@ class ProfileEvaluator(_ActionsBase):
 
     def MEAN(self, col, *cond):
         c = self._comp("M", col, cond)
-        return self._reg(f"p_{c}", F.avg(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.avg(F.col(c)))
 
     def seniority(self):
         c = self._comp("SEN")
-        return self._reg(f"p_{c}", F.max(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.max(F.col(c)))
 
     def seniority_so_far(self):
         return self.seniority()
 
     def last_play(self):
         c = self._comp("P")
-        return self._reg("p_last_play", F.max(F.when(F.col(c) == 1, F.col("day"))))
+        return self._reg("p_last_play", lambda: F.max(F.when(F.col(c) == 1, F.col("day"))))
 
     def custom(self, kpi: CustomKpi):
         self.custom_aggs[kpi.name] = kpi.daily
         c = self._comp("X", kpi.name)
-        return self._reg(f"p_{c}", _COMBINERS[kpi.profile](F.col(c)))
+        return self._reg(f"p_{c}", lambda: _COMBINERS[kpi.profile](F.col(c)))
 
 
 class TimeSeriesEvaluator(_ActionsBase):
@@ -166,58 +169,58 @@ class TimeSeriesEvaluator(_ActionsBase):
 
     def S(self, m, *cond):
         c = self._comp("S", MEASURE_ACTION[m], cond)
-        return self._reg(f"t_{c}__cum", F.sum(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: from_cents(F.sum(F.col(c)).over(self.cum)))
 
     def S_recent(self, m, n, *cond):
         c = self._comp("S", MEASURE_ACTION[m], cond)
         if n == 0:
-            return F.col(c)
-        return self._reg(f"t_{c}__tr{n}", F.sum(F.col(c)).over(self._trail(n)))
+            return from_cents(F.col(c))
+        return self._reg(f"t_{c}__tr{n}", lambda: from_cents(F.sum(F.col(c)).over(self._trail(n))))
 
     def DAYS(self, *cond):
         c = self._comp("P", None, cond)
-        return self._reg(f"t_{c}__cum", F.sum(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: F.sum(F.col(c)).over(self.cum))
 
     def DAYS_recent(self, n):
         c = self._comp("P")
         if n == 0:
             return F.col(c)
-        return self._reg(f"t_{c}__tr{n}", F.sum(F.col(c)).over(self._trail(n)))
+        return self._reg(f"t_{c}__tr{n}", lambda: F.sum(F.col(c)).over(self._trail(n)))
 
     def ROWS(self, dim, *cond):
         c = self._comp("R", DIMENSION_ACTION[dim], cond)
-        return self._reg(f"t_{c}__cum", F.sum(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: F.sum(F.col(c)).over(self.cum))
 
     def GSUM(self, dim, *cond):
         c = self._comp("G", DIMENSION_ACTION[dim], cond)
-        return self._reg(f"t_{c}__cum", F.sum(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: F.sum(F.col(c)).over(self.cum))
 
     def DISTINCT(self, dim):
         new = self._distinct(dim)
-        return self._reg(f"t_{new}__cum", F.sum(F.coalesce(F.col(new), F.lit(0))).over(self.cum))
+        return self._reg(f"t_{new}__cum", lambda: F.sum(F.coalesce(F.col(new), F.lit(0))).over(self.cum))
 
     def breadth_hist(self, dim):
         return self.GSUM(dim)
 
     def MEAN(self, col, *cond):
         c = self._comp("M", col, cond)
-        return self._reg(f"t_{c}__cum", F.avg(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: F.avg(F.col(c)).over(self.cum))
 
     def seniority(self):
         return F.col(self._comp("SEN"))
 
     def seniority_so_far(self):
         c = self._comp("SEN")
-        return self._reg(f"t_{c}__cum", F.max(F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: F.max(F.col(c)).over(self.cum))
 
     def last_play(self):
         c = self._comp("P")
-        return self._reg("t_last_play", F.max(F.when(F.col(c) == 1, F.col("day"))).over(self.whole))
+        return self._reg("t_last_play", lambda: F.max(F.when(F.col(c) == 1, F.col("day"))).over(self.whole))
 
     def ggr_to_today(self):
         c = self._comp("GGR")
         w = self.ggr_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._reg(f"t_{c}__cum", F.sum(F.col(c)).over(w))
+        return self._reg(f"t_{c}__cum", lambda: F.sum(F.col(c)).over(w))
 
     def ggr_after_today(self):
         # Whole-history total minus the running total: one pass, exact for
@@ -225,17 +228,17 @@ class TimeSeriesEvaluator(_ActionsBase):
         c = self._comp("GGR")
         cum = self.ggr_base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self.ggr_base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        later_n = self._reg(f"t_{c}__n_whole", F.count(F.col(c)).over(whole)) - self._reg(
-            f"t_{c}__n_cum", F.count(F.col(c)).over(cum)
+        later_n = self._reg(f"t_{c}__n_whole", lambda: F.count(F.col(c)).over(whole)) - self._reg(
+            f"t_{c}__n_cum", lambda: F.count(F.col(c)).over(cum)
         )
-        total = self._reg(f"t_{c}__whole", F.sum(F.col(c)).over(whole))
+        total = self._reg(f"t_{c}__whole", lambda: F.sum(F.col(c)).over(whole))
         so_far = self.ggr_to_today()
         return F.when(later_n > 0, F.coalesce(total, F.lit(0)) - F.coalesce(so_far, F.lit(0)))
 
     def custom(self, kpi: CustomKpi):
         self.custom_aggs[kpi.name] = kpi.daily
         c = self._comp("X", kpi.name)
-        return self._reg(f"t_{c}__cum", _COMBINERS[kpi.profile](F.col(c)).over(self.cum))
+        return self._reg(f"t_{c}__cum", lambda: _COMBINERS[kpi.profile](F.col(c)).over(self.cum))
 
 
 class SnapshotEvaluator(_Registry):
@@ -244,19 +247,25 @@ class SnapshotEvaluator(_Registry):
     def __init__(self, semantics: Semantics = DEFAULT) -> None:
         super().__init__()
         self.semantics = semantics
+        self._tests: dict[str, Column] = {}
 
     def _test(self, cond) -> Column:
-        t = is_play("type", self.semantics)
         for atom in cond:
             if atom != "mob":
                 raise NotAvailable(atom)
-            t = t & is_mobile("channel", self.semantics)
+        if "play" not in self._tests:
+            self._tests["play"] = is_play("type", self.semantics)
+        t = self._tests["play"]
+        if cond:
+            if "mob" not in self._tests:
+                self._tests["mob"] = t & is_mobile("channel", self.semantics)
+            t = self._tests["mob"]
         return t
 
     def _sum(self, col: str, cond) -> Column:
         name = f"s_{col}" + ("__" + "_".join(sorted(cond)) if cond else "")
-        expr = F.sum(F.when(self._test(cond), F.coalesce(F.col(col), F.lit(0))).otherwise(F.lit(0)))
-        return self._reg(name, expr)
+        test = self._test(cond)
+        return self._reg(name, lambda: F.sum(F.when(test, F.coalesce(F.col(col), F.lit(0))).otherwise(F.lit(0))))
 
     def S(self, m, *cond):
         return self._sum(MEASURE_SNAPSHOT[m], cond)
@@ -271,7 +280,7 @@ class SnapshotEvaluator(_Registry):
         col = DIMENSION_SNAPSHOT[dim]
         return self._reg(
             f"s_distinct_{col}",
-            F.size(F.collect_set(F.when(is_play("type", self.semantics), F.col(col)))),
+            lambda: F.size(F.collect_set(F.when(self._test(()), F.col(col)))),
         )
 
     def breadth_hist(self, dim):

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "playerlens") -> SparkSession:
-    """A local session: UTC, AQE on, UI off."""
+    """A local session: UTC, AQE on, UI off, no Python call-site capture
+    (it costs a JVM round trip per column expression while plans are built)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -21,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "playe
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", os.environ.get("PLAYERLENS_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
