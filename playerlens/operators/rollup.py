@@ -26,7 +26,8 @@ from playerlens.semantics import DEFAULT, KEY, Semantics
 #       whole cents (a long; ``functions.columns.from_cents`` turns it back)
 #   P   1 when the day has a row meeting the condition (play test per semantics)
 #   R   count of play rows meeting the condition with a non-NULL dimension
-#   G   distinct non-NULL dimension values on the day's play rows
+#   G   distinct non-NULL dimension values on the day's play rows (computed by
+#       ``daily_distinct`` and joined in on (player, day))
 #   M   mean of a column over rows meeting the condition (no play test)
 #   SEN highest seniority on the day's rows (play test per semantics)
 #   GGR wagered minus won over rows where both are set, all types
@@ -148,10 +149,50 @@ def daily_components(
     if money:
         types = dict((f.name, f.dataType) for f in actions.schema.fields)
         actions = actions.select("*", *[to_cents(m, types[m]).alias(cents_column(m)) for m in money])
-    aggs = [component_expr(c, semantics, row_filter, custom, play).alias(n) for n, c in seen.items()]
+    distinct = {n: c for n, c in seen.items() if c.kind == "G"}
+    aggs = [
+        component_expr(c, semantics, row_filter, custom, play).alias(n)
+        for n, c in seen.items()
+        if n not in distinct
+    ]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
-    return actions.groupBy(*KEY, "day").agg(*aggs)
+    out = actions.groupBy(*KEY, "day").agg(*aggs)
+    for dim in sorted({c.arg for c in distinct.values()}):
+        per_day = daily_distinct(actions, dim, {n: c for n, c in distinct.items() if c.arg == dim}, semantics, row_filter, play)
+        on = [out[k].eqNullSafe(per_day[k]) for k in (*KEY, "day")]
+        out = out.join(per_day, on, "left").select(
+            out["*"], *[F.coalesce(per_day[n], F.lit(0)).alias(n) for n in per_day.columns if n in distinct]
+        )
+    return out.select(*KEY, "day", *(n for n in seen if n in out.columns), *(["_rows"] if not seen else []))
+
+
+def daily_distinct(
+    actions: DataFrame,
+    dim: str,
+    comps: "dict[str, Component]",
+    semantics: Semantics = DEFAULT,
+    row_filter: Column | None = None,
+    play: Column | None = None,
+) -> DataFrame:
+    """Distinct non-NULL values of ``dim`` per (player, day) on play rows, one
+    count per component condition.
+
+    Two grouped aggregations instead of a set per day: (player, day, value)
+    with one flag per condition, then the flags summed per (player, day).
+    Both are plain hash aggregations that run in generated code with
+    map-side combining, and the first exchange spreads a hot player over
+    days and values.
+    """
+    if play is None:
+        play = is_play("type", semantics)
+    rows = actions.where(play & F.col(dim).isNotNull())
+    flags = []
+    for n, c in comps.items():
+        test = _and(condition(c.cond, semantics), row_filter)
+        flags.append((F.max(F.lit(1)) if test is None else F.max(F.when(test, F.lit(1)).otherwise(F.lit(0)))).alias(n))
+    per_value = rows.groupBy(*KEY, "day", dim).agg(*flags)
+    return per_value.groupBy(*KEY, "day").agg(*[F.sum(n).cast("int").alias(n) for n in comps])
 
 
 def daily_totals(actions: DataFrame) -> DataFrame:

@@ -114,8 +114,10 @@ class ProfileEvaluator(_ActionsBase):
         return self.DISTINCT(dim)
 
     def MEAN(self, col, *cond):
+        # Daily means are averaged as decimals: the sum is then exact, so the
+        # result does not depend on the order in which partitions meet.
         c = self._comp("M", col, cond)
-        return self._reg(f"p_{c}", lambda: F.avg(F.col(c)))
+        return self._reg(f"p_{c}", lambda: F.avg(F.col(c).cast("decimal(38,18)")).cast("double"))
 
     def seniority(self):
         c = self._comp("SEN")
