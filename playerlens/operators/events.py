@@ -101,7 +101,8 @@ def upsert_events(spark: SparkSession, incoming: DataFrame, table_path: str) ->
     else:
         result = with_event_day(new)
     (
-        result.write.mode("overwrite")
+        by_day(result, DAY_COL)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COL)
         .parquet(table_path)
@@ -118,3 +119,14 @@ def append_quarantine(bad: DataFrame, path: str, batch: str) -> None:
 
 def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
+
+
+def by_day(df: DataFrame, day_col: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``day_col``.
+
+    The ``rebalance`` hint shuffles rows by day so each day lands in few
+    files instead of one per task and day, and with adaptive execution on,
+    Spark splits a day that is too large for one task (a hot day) and
+    merges small ones. It is best effort and never changes the rows.
+    """
+    return df.hint("rebalance", day_col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playerlens.operators.events import (
     DAY_COL,
+    by_day,
     append_quarantine,
     read_clean,
     split_valid,
@@ -60,7 +61,9 @@ def actions_from_events(clean: DataFrame, semantics: Semantics = DEFAULT) -> Dat
 
 
 def write_actions(actions: DataFrame, path: str) -> None:
-    actions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    by_day(actions, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day"
+    ).parquet(path)
 
 
 def read_actions_table(spark: SparkSession, path: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playerlens.functions.columns import is_play
 from playerlens.operators.events import (
     DAY_COL,
+    by_day,
     append_quarantine,
     split_valid,
     table_exists,
@@ -120,7 +121,7 @@ def player_running_kpis(player_day: DataFrame) -> DataFrame:
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    by_day(df, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def _refresh(spark: SparkSession, tables: FeedTables, batch: DataFrame, semantics: Semantics) -> None:
