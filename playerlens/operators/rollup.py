@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import first_days, gap_horizon, is_mobile, is_play, to_cents
+from playerlens.operators.distinct import daily, new_per_day, value_days
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 # Component kinds:
@@ -26,8 +27,8 @@ from playerlens.semantics import DEFAULT, KEY, Semantics
 #       whole cents (a long; ``functions.columns.from_cents`` turns it back)
 #   P   1 when the day has a row meeting the condition (play test per semantics)
 #   R   count of play rows meeting the condition with a non-NULL dimension
-#   G   distinct non-NULL dimension values on the day's play rows (computed by
-#       ``daily_distinct`` and joined in on (player, day))
+#   G   distinct non-NULL dimension values on the day's play rows (computed
+#       from the value-days table and joined in on (player, day))
 #   M   mean of a column over rows meeting the condition (no play test)
 #   SEN highest seniority on the day's rows (play test per semantics)
 #   GGR wagered minus won over rows where both are set, all types
@@ -138,9 +139,15 @@ def daily_components(
     semantics: Semantics = DEFAULT,
     row_filter: Column | None = None,
     custom: dict[str, Column] | None = None,
+    new_values: "dict[str, str] | None" = None,
 ) -> DataFrame:
     """One row per (player, day) with at least one action row, of any type,
-    holding the requested components. ``day`` is kept; nothing is dropped."""
+    holding the requested components. ``day`` is kept; nothing is dropped.
+
+    ``new_values`` maps output names to dimension columns: each gets the
+    number of that dimension's values first seen on the day (play rows
+    passing the row filter). Distinct components and these counts share one
+    value-days table (``operators.distinct``)."""
     seen: dict[str, Component] = {}
     for c in components:
         seen.setdefault(c.name, c)
@@ -158,41 +165,25 @@ def daily_components(
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
     out = actions.groupBy(*KEY, "day").agg(*aggs)
-    for dim in sorted({c.arg for c in distinct.values()}):
-        per_day = daily_distinct(actions, dim, {n: c for n, c in distinct.items() if c.arg == dim}, semantics, row_filter, play)
-        on = [out[k].eqNullSafe(per_day[k]) for k in (*KEY, "day")]
-        out = out.join(per_day, on, "left").select(
-            out["*"], *[F.coalesce(per_day[n], F.lit(0)).alias(n) for n in per_day.columns if n in distinct]
-        )
-    return out.select(*KEY, "day", *(n for n in seen if n in out.columns), *(["_rows"] if not seen else []))
-
-
-def daily_distinct(
-    actions: DataFrame,
-    dim: str,
-    comps: "dict[str, Component]",
-    semantics: Semantics = DEFAULT,
-    row_filter: Column | None = None,
-    play: Column | None = None,
-) -> DataFrame:
-    """Distinct non-NULL values of ``dim`` per (player, day) on play rows, one
-    count per component condition.
-
-    Two grouped aggregations instead of a set per day: (player, day, value)
-    with one flag per condition, then the flags summed per (player, day).
-    Both are plain hash aggregations that run in generated code with
-    map-side combining, and the first exchange spreads a hot player over
-    days and values.
-    """
-    if play is None:
-        play = is_play("type", semantics)
-    rows = actions.where(play & F.col(dim).isNotNull())
-    flags = []
-    for n, c in comps.items():
-        test = _and(condition(c.cond, semantics), row_filter)
-        flags.append((F.max(F.lit(1)) if test is None else F.max(F.when(test, F.lit(1)).otherwise(F.lit(0)))).alias(n))
-    per_value = rows.groupBy(*KEY, "day", dim).agg(*flags)
-    return per_value.groupBy(*KEY, "day").agg(*[F.sum(n).cast("int").alias(n) for n in comps])
+    new_values = dict(new_values or {})
+    if distinct or new_values:
+        flags = {n: (c.arg, condition(c.cond, semantics)) for n, c in distinct.items()}
+        dims = sorted({d for d, _ in flags.values()} | set(new_values.values()))
+        vd = value_days(actions, dims, flags, semantics, row_filter)
+        if flags:
+            out = _join_day(out, daily(vd, dims, flags), list(flags))
+        if new_values:
+            out = _join_day(out, new_per_day(vd, dims, new_values), list(new_values))
+    keep = [n for n in seen if n in out.columns] + list(new_values)
+    return out.select(*KEY, "day", *keep, *(["_rows"] if not seen else []))
+
+
+def _join_day(left: DataFrame, right: DataFrame, counts: list[str]) -> DataFrame:
+    """Left join per (player, day) counts, reading a missing day as 0."""
+    on = [left[k].eqNullSafe(right[k]) for k in (*KEY, "day")]
+    return left.join(right, on, "left").select(
+        left["*"], *[F.coalesce(right[n], F.lit(0)).alias(n) for n in counts]
+    )
 
 
 def daily_totals(actions: DataFrame) -> DataFrame:

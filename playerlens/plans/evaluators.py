@@ -108,7 +108,9 @@ class ProfileEvaluator(_ActionsBase):
         return self._reg(f"p_{c}", lambda: F.sum(F.col(c)))
 
     def DISTINCT(self, dim):
-        return F.coalesce(F.col(self._distinct(dim)), F.lit(0))
+        # Values first seen on each day, summed over the player's days.
+        new = self._distinct(dim)
+        return F.coalesce(self._reg(f"p_{new}", lambda: F.sum(F.col(new))), F.lit(0))
 
     def breadth_hist(self, dim):
         return self.DISTINCT(dim)

@@ -3,8 +3,9 @@
 Plan shape (actions only): scan -> optional pre-filter -> player-day rollup
 (exchange 1, partially aggregated) -> ``groupBy(player)`` (exchange 2, over the
 small rollup) -> cohort test as a HAVING-style filter -> KPI expressions.
-Distinct game/product counts add a first-seen aggregation joined on the
-player key; both sides are already partitioned by the key.
+Distinct game/product counts come with the rollup as values first seen per
+day (one extra pass over the play rows, shared by all dimensions), summed
+per player.
 
 With a snapshot, KPIs the snapshot can answer are taken from it (one
 ``groupBy`` over the snapshot) and joined on the player key.
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.operators.cohorts import Cohort
-from playerlens.operators.distinct import distinct_per_player, first_seen
 from playerlens.operators.rollup import Component, daily_components
 from playerlens.plans.catalog import (
     DIMENSION_ACTION,
@@ -161,7 +161,8 @@ def _actions_block(actions, ev: ProfileEvaluator, cols, pre_filter, row_filter,
     comps = list(ev.components.values())
     if rf is not None:
         comps.append(Component("KEPT"))
-    rollup = daily_components(rows, comps, sem, rf, ev.custom_aggs)
+    new_values = {f"_nd_{dim}": DIMENSION_ACTION[dim] for dim in ev.distinct_dims}
+    rollup = daily_components(rows, comps, sem, rf, ev.custom_aggs, new_values)
     aggs = [e.alias(n) for n, e in ev.intermediates.items()]
     if cohort is not None and cohort.active:
         aggs.append(cohort.player_flag_agg().alias("_in_cohort"))
@@ -174,9 +175,6 @@ def _actions_block(actions, ev: ProfileEvaluator, cols, pre_filter, row_filter,
         block = block.where(F.col("_in_cohort"))
     if rf is not None:
         block = block.where(F.col("_kept") == 1)
-    for dim in ev.distinct_dims:
-        seen = first_seen(rows, DIMENSION_ACTION[dim], sem, rf)
-        block = block.join(distinct_per_player(seen, f"_nd_{dim}"), list(KEY), "left")
     return block.select(*KEY, *[c.alias(n) for n, c in cols.items()])
 
 

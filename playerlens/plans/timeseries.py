@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.operators.cohorts import Cohort
-from playerlens.operators.distinct import first_seen, new_per_day
 from playerlens.operators.rollup import daily_components
 from playerlens.plans.catalog import (
     DIMENSION_ACTION,
@@ -84,11 +83,9 @@ def player_timeseries(
     pre = _as_column(pre_filter)
     if pre is not None:
         rows = rows.where(pre)
-    rollup = daily_components(rows, list(ev.components.values()), sem, None, ev.custom_aggs)
+    new_values = {f"_nd_{dim}": DIMENSION_ACTION[dim] for dim in ev.distinct_dims}
+    rollup = daily_components(rows, list(ev.components.values()), sem, None, ev.custom_aggs, new_values)
     rollup = rollup.withColumn("dn", F.unix_date("day"))
-    for dim in ev.distinct_dims:
-        seen = first_seen(rows, DIMENSION_ACTION[dim], sem)
-        rollup = rollup.join(new_per_day(seen, f"_nd_{dim}"), [*KEY, "day"], "left")
     if cohort is not None and cohort.active:
         rollup = rollup.withColumn("_in_cohort", cohort.player_flag_window()).where(F.col("_in_cohort"))
     comp_names = list(ev.components) + [f"_nd_{d}" for d in ev.distinct_dims]
