@@ -131,9 +131,11 @@ def _refresh(spark: SparkSession, tables: FeedTables, batch: DataFrame, semantic
     days = [r[0] for r in valid.select(DAY_COL).distinct().collect()]
     if not days:
         return
+    # These read the clean table and overwrite other tables, so no lineage cut
+    # is needed before writing.
     clean = _clean_days(spark, tables, days)
-    _overwrite_days(player_day_totals(clean, semantics).checkpoint(eager=True), tables.player_day)
-    _overwrite_days(brand_day_totals(clean, semantics).checkpoint(eager=True), tables.brand_day)
+    _overwrite_days(player_day_totals(clean, semantics), tables.player_day)
+    _overwrite_days(brand_day_totals(clean, semantics), tables.brand_day)
     touched = valid.select(*KEY).distinct()
     player_day = spark.read.parquet(tables.player_day)
     updated = player_running_kpis(player_day.join(touched, list(KEY), "left_semi"))
