@@ -82,3 +82,22 @@ def new_per_day(vd: DataFrame, dims, names: "dict[str, str]") -> DataFrame:
     return first.groupBy(*KEY, "day").agg(
         *[F.count(F.when(F.col("d") == pos[dim], F.lit(1))).alias(n) for n, dim in names.items()]
     )
+
+
+def distinct_per_player(rows: DataFrame, cols: "dict[str, str]") -> DataFrame:
+    """Per player: for each output name -> column, the distinct non-NULL values
+    of the column over ``rows``; one pass, columns stacked with ``explode``,
+    then (player, column, value) de-duplicated before counting per player."""
+    dims = list(cols.values())
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("d"), F.col(c).cast("string").alias("v")) for i, c in enumerate(dims)])
+    )
+    pairs = (
+        rows.select(*KEY, stacked.alias("_dv"))
+        .select(*KEY, "_dv.d", "_dv.v")
+        .where(F.col("v").isNotNull())
+        .distinct()
+    )
+    return pairs.groupBy(*KEY).agg(
+        *[F.count(F.when(F.col("d") == i, F.lit(1))).cast("int").alias(n) for i, n in enumerate(cols)]
+    )

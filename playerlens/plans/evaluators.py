@@ -252,6 +252,7 @@ class SnapshotEvaluator(_Registry):
         super().__init__()
         self.semantics = semantics
         self._tests: dict[str, Column] = {}
+        self.distinct_cols: dict[str, str] = {}
 
     def _test(self, cond) -> Column:
         for atom in cond:
@@ -281,11 +282,12 @@ class SnapshotEvaluator(_Registry):
         return self._sum(col, cond)
 
     def DISTINCT(self, dim):
+        # Counted by ``operators.distinct.distinct_per_player`` over play rows
+        # and joined to the per-player sums.
         col = DIMENSION_SNAPSHOT[dim]
-        return self._reg(
-            f"s_distinct_{col}",
-            lambda: F.size(F.collect_set(F.when(self._test(()), F.col(col)))),
-        )
+        name = f"s_distinct_{col}"
+        self.distinct_cols.setdefault(name, col)
+        return F.coalesce(F.col(name), F.lit(0))
 
     def breadth_hist(self, dim):
         return self.DISTINCT(dim)

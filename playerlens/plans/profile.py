@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playerlens.functions.columns import is_play
 from playerlens.operators.cohorts import Cohort
+from playerlens.operators.distinct import distinct_per_player
 from playerlens.operators.rollup import Component, daily_components
 from playerlens.plans.catalog import (
     DIMENSION_ACTION,
@@ -148,7 +150,12 @@ def _snapshot_block(snapshot, ev: SnapshotEvaluator, cols, snapshot_filter, sem:
     flt = _as_column(snapshot_filter)
     if flt is not None:
         rows = rows.where(flt)
-    agg = rows.groupBy(*KEY).agg(*[e.alias(n) for n, e in ev.intermediates.items()])
+    aggs = [e.alias(n) for n, e in ev.intermediates.items()] or [F.count(F.lit(1)).alias("_rows")]
+    agg = rows.groupBy(*KEY).agg(*aggs)
+    if ev.distinct_cols:
+        counts = distinct_per_player(rows.where(is_play("type", sem)), ev.distinct_cols)
+        on = [agg[k].eqNullSafe(counts[k]) for k in KEY]
+        agg = agg.join(counts, on, "left").select(agg["*"], *[counts[n] for n in ev.distinct_cols])
     return agg.select(*KEY, *[c.alias(n) for n, c in cols.items()])
 
 
