@@ -1,8 +1,9 @@
 """Landing the event feed: validation, quarantine and upsert by event_id.
 
 The clean event table is Parquet partitioned by the UTC day of ``event_ts``.
-An upsert reads only the day partitions that hold the incoming event ids or
-their earlier versions, picks one winner per event id, and rewrites those
+An upsert reads only the ids and days of the table to find earlier versions,
+then only the day partitions that hold the incoming event ids or those
+versions, picks one winner per event id, and rewrites those
 partitions with dynamic partition overwrite. The merged rows are first
 checkpointed into the shared folder, so the overwrite never reads the files
 it replaces. Re-running an upsert with rows it has already applied yields
@@ -86,14 +87,16 @@ def upsert_events(spark: SparkSession, incoming: DataFrame, table_path: str) ->
     if table_exists(spark, table_path):
         current = spark.read.schema(CLEAN_SCHEMA).parquet(table_path)
         ids = new.select("event_id").distinct()
-        # Earlier versions of incoming ids, wherever their day partition is.
-        previous = current.join(ids, "event_id", "left_semi")
-        days = (
-            with_event_day(new).select(DAY_COL).union(previous.select(DAY_COL)).distinct()
-        )
-        untouched = (
-            current.join(days, DAY_COL, "left_semi").join(ids, "event_id", "left_anti").select(*EVENT_COLUMNS)
-        )
+        # Days holding incoming ids or their earlier versions. Finding the
+        # earlier versions reads only (event_id, day) of the table; the day
+        # list is bounded by the calendar, so it is brought to the driver and
+        # turned into a literal filter that prunes the scan to those day
+        # partitions for the full rows.
+        earlier_days = current.select("event_id", DAY_COL).join(ids, "event_id", "left_semi").select(DAY_COL)
+        days = [r[0] for r in with_event_day(new).select(DAY_COL).union(earlier_days).distinct().collect()]
+        affected = current.where(F.col(DAY_COL).isin(days))
+        previous = affected.join(ids, "event_id", "left_semi")
+        untouched = affected.join(ids, "event_id", "left_anti").select(*EVENT_COLUMNS)
         merged = latest_per_event(new.unionByName(previous.select(*EVENT_COLUMNS)))
         result = with_event_day(untouched.unionByName(merged))
         # Cut the lineage to the files about to be replaced.

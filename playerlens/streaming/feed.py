@@ -156,7 +156,12 @@ def process_batch(
     # Days of earlier versions of corrected events must be refreshed too.
     if table_exists(spark, tables.clean):
         ids = valid.select("event_id").distinct()
-        earlier = spark.read.parquet(tables.clean).join(ids, "event_id", "left_semi").drop(DAY_COL)
+        clean = spark.read.parquet(tables.clean)
+        # Only (event_id, day) is read to locate earlier versions; full rows
+        # come from those day partitions alone.
+        located = clean.select("event_id", DAY_COL).join(ids, "event_id", "left_semi")
+        days = [r[0] for r in located.select(DAY_COL).distinct().collect()]
+        earlier = clean.where(F.col(DAY_COL).isin(days)).join(ids, "event_id", "left_semi").drop(DAY_COL)
         touched = valid.unionByName(earlier).checkpoint(eager=True)
     else:
         touched = valid.checkpoint(eager=True)
