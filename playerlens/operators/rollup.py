@@ -109,7 +109,7 @@ def component_expr(
     if k == "R":
         return F.count(F.when(_and(play, cond, row_filter), F.col(comp.arg)))
     if k == "G":
-        return F.size(F.collect_set(F.when(_and(play, cond, row_filter), F.col(comp.arg))))
+        raise ValueError("distinct components come from the value-days table; use daily_components")
     if k == "M":
         test = _and(cond, row_filter)
         x = F.col(comp.arg)
