@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.packing import pack_documents
+from playerlens.llm.private_data import replace_private_data
+from playerlens.llm.quality import judged_by_host
 from playerlens.llm.sentencepieces import encoded_digests
 from playerlens.llm.tables import read
 from playerlens.llm.token_counts import token_counts
 from playerlens.llm.toxicity import score_toxicity, train_toxicity
 
 END_ID = 2
+SURROGATE_KEY_VARIABLE = "PLAYERLENS_SURROGATE_KEY"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -56,3 +59,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document, its source as its host."""
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged_by_host(read(spark, folder, "documents")).select(*columns)
+
+
+def surrogate_key() -> str:
+    """The key of surrogates. Set the variable to a secret for real data."""
+    return os.environ.get(SURROGATE_KEY_VARIABLE, "unset")
+
+
+def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return replace_private_data(read(spark, folder, "documents"), surrogate_key()).select("doc_id", "text", "n_replaced")
