@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlens.llm.lines import drop_common_lines
+from playerlens.llm.near_copies import near_copies
 from playerlens.llm.packing import pack_documents
 from playerlens.llm.private_data import replace_private_data
 from playerlens.llm.quality import judged_by_host
@@ -75,3 +76,8 @@ def surrogate_key() -> str:
 def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return replace_private_data(read(spark, folder, "documents"), surrogate_key()).select("doc_id", "text", "n_replaced")
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in classes of near copies: 85 % of their four-word shingles."""
+    return near_copies(read(spark, folder, "documents"), n=4, percent=85)
