@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.near_copies import near_copies
+from playerlens.llm.neighbours import nearest
 from playerlens.llm.packing import pack_documents
 from playerlens.llm.private_data import replace_private_data
 from playerlens.llm.quality import judged_by_host
@@ -81,3 +82,8 @@ def documents_without_private_data(spark: SparkSession, folder: str) -> DataFram
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in classes of near copies: 85 % of their four-word shingles."""
     return near_copies(read(spark, folder, "documents"), n=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return nearest(read(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0, k=20)
