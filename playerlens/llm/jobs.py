@@ -14,6 +14,7 @@ from playerlens.llm.neighbours import nearest
 from playerlens.llm.packing import pack_documents
 from playerlens.llm.private_data import replace_private_data
 from playerlens.llm.quality import judged_by_host
+from playerlens.llm.repeats import remove_repeats
 from playerlens.llm.sentencepieces import encoded_digests
 from playerlens.llm.tables import read
 from playerlens.llm.token_counts import token_counts
@@ -87,3 +88,11 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     return nearest(read(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because an earlier one has the same
+    13 words in a row, and a digest of the words left."""
+    return remove_repeats(read(spark, folder, "documents"), min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
