@@ -157,7 +157,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .select("doc_id", "cluster", "blocks", "block", "_bin"),
         "clusters",
     )
-    texts = docs.join(members, "doc_id")
+    # Members grow with the documents: texts are always dealt out, never held whole.
+    texts = docs.join(members.hint("merge"), "doc_id")
     classes = components(link_clusters(texts, n, percent)).withColumnRenamed("node", "_first")
     return known.join(classes, "_first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "_first", "doc_id").alias("component_id")
