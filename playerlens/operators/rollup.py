@@ -157,14 +157,20 @@ def daily_components(
         types = dict((f.name, f.dataType) for f in actions.schema.fields)
         actions = actions.select("*", *[to_cents(m, types[m]).alias(cents_column(m)) for m in money])
     distinct = {n: c for n, c in seen.items() if c.kind == "G"}
+    # Caller-defined aggregates can't carry the row filter inside: they are
+    # taken over the filtered rows alone.
+    apart = {n: c for n, c in seen.items() if c.kind == "X" and row_filter is not None}
     aggs = [
         component_expr(c, semantics, row_filter, custom, play).alias(n)
         for n, c in seen.items()
-        if n not in distinct
+        if n not in distinct and n not in apart
     ]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
     out = actions.groupBy(*KEY, "day").agg(*aggs)
+    if apart:
+        own = [component_expr(c, semantics, None, custom, play).alias(n) for n, c in apart.items()]
+        out = out.join(actions.where(row_filter).groupBy(*KEY, "day").agg(*own), [*KEY, "day"], "left")
     new_values = dict(new_values or {})
     if distinct or new_values:
         flags = {n: (c.arg, condition(c.cond, semantics)) for n, c in distinct.items()}
@@ -180,7 +186,7 @@ def daily_components(
 
 def _join_day(left: DataFrame, right: DataFrame, counts: list[str]) -> DataFrame:
     """Left join per (player, day) counts, reading a missing day as 0."""
-    on = [left[k].eqNullSafe(right[k]) for k in (*KEY, "day")]
+    on = [left[k] == right[k] for k in (*KEY, "day")]
     return left.join(right, on, "left").select(
         left["*"], *[F.coalesce(right[n], F.lit(0)).alias(n) for n in counts]
     )

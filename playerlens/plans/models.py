@@ -10,7 +10,6 @@ player key, so one player's rows never land on both sides.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -106,11 +105,12 @@ def player_segments(actions: DataFrame, k: int = 8, seed: int = 11, max_rounds:
             else:
                 far = assigned.orderBy(F.col("distance").desc()).select(*SEGMENT_FEATURES).first()
                 new_centers.append([float(far[c]) for c in SEGMENT_FEATURES])
-        if all(
-            math.isclose(a, b, rel_tol=0.0, abs_tol=1e-12) for ca, cb in zip(centers, new_centers) for a, b in zip(ca, cb)
-        ) and len(means) == k:
-            break
+        moved = feats.where(_nearest(new_centers)[0] != seg).limit(1).count()
         centers = new_centers
+        if not moved and len(means) == k:
+            break
+    else:
+        raise RuntimeError(f"players still change segment after {max_rounds} rounds")
     seg, dist = _nearest(centers)
     out = feats.select(*KEY, seg.cast("int").alias("segment"), dist.cast("double").alias("distance"))
     return out
@@ -127,10 +127,10 @@ CHURN_FEATURES = (
 
 
 def churn_model(actions: DataFrame, cutoff, semantics: Semantics = DEFAULT) -> DataFrame:
-    """Score every player who played before ``cutoff`` for churn.
+    """Score every player for churn.
 
     Features are profile KPIs computed only from rows before the cutoff (as of
-    the day before it); the label is the catalog's churn flag: no play on or
+    the day before it), 0 for players without play before it; the label is the catalog's churn flag: no play on or
     after the cutoff. A logistic regression is trained on the players outside
     the hold-out share and scores everyone. Output: key, label, score,
     predicted label and the hold-out flag.
@@ -142,8 +142,13 @@ def churn_model(actions: DataFrame, cutoff, semantics: Semantics = DEFAULT) -> D
     ).where(F.col("nday_hist") > 0)
     labels = player_profile(actions, features=["churned"], churn_cutoff=cutoff, semantics=semantics)
     data = (
-        feats.join(labels, list(KEY), "inner")
-        .select(*KEY, *[F.col(c).cast("double").alias(c) for c in CHURN_FEATURES], F.col("churned").cast("double"))
+        labels.join(feats, list(KEY), "left")
+        .select(
+            *KEY,
+            *[F.col(c).cast("double").alias(c) for c in CHURN_FEATURES],
+            F.col("churned").cast("double"),
+            F.col("nday_hist").isNotNull().alias("played"),
+        )
         .fillna(0.0)
         .withColumn("holdout", holdout_flag())
     )
@@ -154,7 +159,7 @@ def churn_model(actions: DataFrame, cutoff, semantics: Semantics = DEFAULT) -> D
             LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.01),
         ]
     )
-    model = pipe.fit(data.where(~F.col("holdout")))
+    model = pipe.fit(data.where(F.col("played") & ~F.col("holdout")))
     scored = model.transform(data)
     return scored.select(
         *KEY,

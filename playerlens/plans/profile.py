@@ -140,6 +140,12 @@ def player_profile(
     out = blocks[0]
     for b in blocks[1:]:
         out = out.join(b, list(KEY), how)
+    if cohort is not None and cohort.active and (not act_cols or how != "inner"):
+        # No actions block decides the cohort here, or the join brings others back.
+        if actions is None:
+            raise ValueError("a cohort needs actions")
+        members = _actions_block(actions, ProfileEvaluator(sem, as_of, churn_cutoff), {}, pre_filter, row_filter, cohort, sem)
+        out = out.join(members, list(KEY), "left_semi")
     return out.select(*KEY, *order)
 
 
@@ -154,7 +160,7 @@ def _snapshot_block(snapshot, ev: SnapshotEvaluator, cols, snapshot_filter, sem:
     agg = rows.groupBy(*KEY).agg(*aggs)
     if ev.distinct_cols:
         counts = distinct_per_player(rows.where(is_play("type", sem)), ev.distinct_cols)
-        on = [agg[k].eqNullSafe(counts[k]) for k in KEY]
+        on = [agg[k] == counts[k] for k in KEY]
         agg = agg.join(counts, on, "left").select(agg["*"], *[counts[n] for n in ev.distinct_cols])
     return agg.select(*KEY, *[c.alias(n) for n, c in cols.items()])
 

@@ -166,12 +166,13 @@ def retention_cohort_matrix(actions: DataFrame, semantics: Semantics = DEFAULT)
     )
 
 
-def approx_distinct_games(actions: DataFrame, rsd: float = 0.01, semantics: Semantics = DEFAULT) -> DataFrame:
-    """Per player approximate distinct games on play rows (HyperLogLog++,
-    relative standard deviation ``rsd``); fixed-size sketches per player."""
+def approx_distinct_games(actions: DataFrame, log_registers: int = 12, semantics: Semantics = DEFAULT) -> DataFrame:
+    """Per player approximate distinct games on play rows, from sketches with a
+    relative standard deviation of about 1.6 % at 12. A sketch of few games is a
+    short list of them and grows to its full size only with hundreds."""
     play = actions.where(is_play("type", semantics))
     return play.groupBy(*KEY).agg(
-        F.approx_count_distinct("objgameid", rsd=rsd).cast("bigint").alias("ngame_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("objgameid", log_registers)).cast("bigint").alias("ngame_approx")
     )
 
 

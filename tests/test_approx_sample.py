@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_compare import data_dir
 from playerlens.plans import reports
 from playerlens.sources.tables import Tables
 

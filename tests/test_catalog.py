@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_compare import data_dir
 from playerlens import CATALOG, CustomKpi, player_profile, player_timeseries
 from playerlens.plans.catalog import BY_NAME, select_kpis
 from playerlens.sources.tables import Tables

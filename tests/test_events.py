@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_compare import data_dir
 from playerlens.operators.events import latest_per_event, read_clean, split_valid
 from playerlens.plans.event_jobs import actions_from_events, ingest, merge_late_events, read_actions_table, write_actions
 from playerlens.sources.events import EVENTS_SCHEMA, read_events

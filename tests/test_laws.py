@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_compare import data_dir
 from playerlens import Cohort, player_profile, player_timeseries
 from playerlens.plans import data_jobs, kpi_jobs
 from playerlens.sources.tables import Tables

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_compare import data_dir
 from playerlens import player_profile, player_timeseries
 from playerlens.sources.tables import Tables
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_compare import assert_same_rows, data_dir, duck
 from playerlens.plans import data_jobs, kpi_jobs
 from playerlens.plans.reference_sql import reference_sql, reference_sql_names
 
