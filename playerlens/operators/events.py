@@ -3,11 +3,12 @@
 The clean event table is Parquet partitioned by the UTC day of ``event_ts``.
 An upsert reads only the ids and days of the table to find earlier versions,
 then only the day partitions that hold the incoming event ids or those
-versions, picks one winner per event id, and rewrites those
-partitions with dynamic partition overwrite. The merged rows are first
-checkpointed into the shared folder, so the overwrite never reads the files
-it replaces. Re-running an upsert with rows it has already applied yields
-the same table, because the winner rule is deterministic.
+versions, picks one winner per event id, and replaces those partitions. The
+new content of these days is first staged beside the table, together with the
+versions it replaces, so an upsert that fails at any point is finished by the
+next one. Re-running an upsert with rows it has already applied yields the same
+table, because the winner rule is deterministic. One job at a time may write to
+a clean table.
 
 Winner rule per event id: greatest ``ingest_ts``; on a tie, the row that
 sorts last by amount, win, type, channel, gameid, detail with NULLs first
@@ -16,11 +17,13 @@ sorts last by amount, win, type, channel, gameid, detail with NULLs first
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerlens.session import shared_dir
+from playerlens.operators.partitions import mark_applied, replace_parts, stage, staged_rows, table_exists
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # Order of the tie-break after ingest_ts, as the feed's owners define it.
@@ -66,50 +69,69 @@ def with_event_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY_COL, F.to_date(F.to_utc_timestamp(F.col("event_ts"), F.current_timezone())))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a written table is at ``path``: a folder holding data files or
-    partition folders. (Dynamic partition overwrites leave no commit marker.)"""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
+CLEAN_SCHEMA = T.StructType(list(EVENTS_SCHEMA.fields) + [T.StructField(DAY_COL, T.DateType())])
+
 
+# What a staged row is: a row of a touched day that stays as it was, the winner
+# of an incoming event id, or an earlier version that is no longer valid.
+ROLE = "role"
+KEPT, NEW, OLD = "kept", "new", "old"
 
-CLEAN_SCHEMA = T.StructType(list(EVENTS_SCHEMA.fields) + [T.StructField(DAY_COL, T.DateType())])
 
+def upsert_events(
+    spark: SparkSession,
+    incoming: DataFrame,
+    table_path: str,
+    refresh: "Callable[[DataFrame], None] | None" = None,
+) -> None:
+    """Merge valid incoming rows into the clean table at ``table_path``.
 
-def upsert_events(spark: SparkSession, incoming: DataFrame, table_path: str) -> None:
-    """Merge valid incoming rows into the clean table at ``table_path``."""
-    shared_dir(spark)
+    ``refresh`` brings derived tables up to date. It gets the staged rows: the
+    whole content of every touched day (``role`` kept or new) and the versions
+    replaced (``role`` old). It may run again after a failure.
+    """
+    _finish_upsert(spark, table_path, refresh)
     new = latest_per_event(incoming)
     if table_exists(spark, table_path):
-        current = spark.read.schema(CLEAN_SCHEMA).parquet(table_path)
-        ids = new.select("event_id").distinct()
-        # Days holding incoming ids or their earlier versions. Finding the
-        # earlier versions reads only (event_id, day) of the table; the day
-        # list is bounded by the calendar, so it is brought to the driver and
-        # turned into a literal filter that prunes the scan to those day
-        # partitions for the full rows.
+        current = _current(spark, table_path)
+        ids = new.select("event_id")
+        # Finding the earlier versions reads only (event_id, day) of the
+        # table; the day list is bounded by the calendar, so it is brought to
+        # the driver and turned into a literal filter that prunes the scan to
+        # those day partitions for the full rows.
         earlier_days = current.select("event_id", DAY_COL).join(ids, "event_id", "left_semi").select(DAY_COL)
-        days = [r[0] for r in with_event_day(new).select(DAY_COL).union(earlier_days).distinct().collect()]
+        days = _days(with_event_day(new).select(DAY_COL).union(earlier_days))
         affected = current.where(F.col(DAY_COL).isin(days))
-        previous = affected.join(ids, "event_id", "left_semi")
-        untouched = affected.join(ids, "event_id", "left_anti").select(*EVENT_COLUMNS)
-        merged = latest_per_event(new.unionByName(previous.select(*EVENT_COLUMNS)))
-        result = with_event_day(untouched.unionByName(merged))
-        # Cut the lineage to the files about to be replaced.
-        result = result.checkpoint(eager=True)
+        old = affected.join(ids, "event_id", "left_semi").select(*current.columns)
+        kept = affected.join(ids, "event_id", "left_anti").select(*current.columns)
+        winners = with_event_day(latest_per_event(new.unionByName(old.select(*EVENT_COLUMNS))))
+        rows = (
+            kept.withColumn(ROLE, F.lit(KEPT))
+            .unionByName(winners.withColumn(ROLE, F.lit(NEW)))
+            .unionByName(old.withColumn(ROLE, F.lit(OLD)))
+        )
     else:
-        result = with_event_day(new)
-    (
-        by_day(result, DAY_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COL)
-        .parquet(table_path)
-    )
+        rows = with_event_day(new).withColumn(ROLE, F.lit(NEW))
+    stage(rows, table_path)
+    _finish_upsert(spark, table_path, refresh)
+
+
+def _finish_upsert(spark: SparkSession, table_path: str, refresh) -> None:
+    rows = staged_rows(spark, table_path)
+    if rows is None:
+        return
+    replace_parts(rows.where(F.col(ROLE) != OLD).drop(ROLE), table_path, DAY_COL, _days(rows))
+    if refresh:
+        refresh(rows)
+    mark_applied(spark, table_path)
+
+
+def _days(rows: DataFrame) -> list:
+    return [r[0] for r in rows.select(DAY_COL).distinct().collect()]
+
+
+def _current(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table_path).where(F.col("playerid").isNotNull())
 
 
 def append_quarantine(bad: DataFrame, path: str, batch: str) -> None:
@@ -121,15 +143,4 @@ def append_quarantine(bad: DataFrame, path: str, batch: str) -> None:
 
 
 def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
-
-
-def by_day(df: DataFrame, day_col: str) -> DataFrame:
-    """Lay rows out for a write partitioned by ``day_col``.
-
-    The ``rebalance`` hint shuffles rows by day so each day lands in few
-    files instead of one per task and day, and with adaptive execution on,
-    Spark splits a day that is too large for one task (a hot day) and
-    merges small ones. It is best effort and never changes the rows.
-    """
-    return df.hint("rebalance", day_col)
+    return _current(spark, table_path).select(*EVENT_COLUMNS)

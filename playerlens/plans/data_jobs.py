@@ -16,7 +16,8 @@ from playerlens.operators.snapshot import build_snapshot
 from playerlens.plans import models, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.session import run_folder
-from playerlens.operators.events import by_day, read_clean
+from playerlens.operators.events import read_clean
+from playerlens.operators.partitions import write_parts
 from playerlens.plans.event_jobs import actions_from_events, ingest_folder, read_actions_table, write_actions
 from playerlens.sources.tables import Tables, table_path
 
@@ -49,7 +50,7 @@ def dedupe_daily_action(spark, folder, out: "str | None" = None) -> DataFrame:
     actions = _t(spark, folder).actions
     dedup = distinct_with_copies(actions)
     path = out or f"{run_folder(spark, 'dedupe')}/daily_action"
-    by_day(dedup, "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    write_parts(dedup, path, "day")
     return spark.read.parquet(path).select(*actions.columns, "copies")
 
 

@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from playerlens.operators.events import (
     DAY_COL,
-    by_day,
+    KEPT,
+    ROLE,
     append_quarantine,
     read_clean,
     split_valid,
-    table_exists,
     upsert_events,
     with_event_day,
 )
+from playerlens.operators.partitions import (
+    mark_applied,
+    stage,
+    staged_rows,
+    table_exists,
+    write_parts,
+)
 from playerlens.operators.prepare import derive_action_columns
 from playerlens.semantics import DEFAULT, KEY, Semantics
 from playerlens.session import run_folder, shared_dir
@@ -35,11 +42,14 @@ ACTION_COLUMNS = (
 )
 
 
-def ingest(spark: SparkSession, delivery: DataFrame, clean_path: str, quarantine_path: str, batch: str) -> None:
-    """Land one delivery of the feed (idempotent for a given ``batch``)."""
+def ingest(
+    spark: SparkSession, delivery: DataFrame, clean_path: str, quarantine_path: str, batch: str, refresh=None
+) -> None:
+    """Land one delivery of the feed (idempotent for a given ``batch``).
+    ``refresh`` is that of :func:`upsert_events`."""
     valid, bad = split_valid(delivery)
     append_quarantine(bad, quarantine_path, batch)
-    upsert_events(spark, valid, clean_path)
+    upsert_events(spark, valid, clean_path, refresh)
 
 
 def actions_from_events(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
@@ -61,13 +71,11 @@ def actions_from_events(clean: DataFrame, semantics: Semantics = DEFAULT) -> Dat
 
 
 def write_actions(actions: DataFrame, path: str) -> None:
-    by_day(actions, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(path)
+    write_parts(actions, path, "day")
 
 
 def read_actions_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ACTION_COLUMNS)
+    return spark.read.parquet(path).where(F.col("playerid").isNotNull()).select(*ACTION_COLUMNS)
 
 
 def merge_late_events(
@@ -81,32 +89,49 @@ def merge_late_events(
 ) -> None:
     """Apply a delivery of late or corrected events to the action facts.
 
-    The events are landed first. Every player they touch is re-derived from
-    the clean table (a late early event shifts seniority and the next gaps),
-    the re-derived rows are compared with the stored ones, and only the day
-    partitions where a row changes are rewritten.
+    The events are landed first. Every player they touch, also one that a
+    correction takes an event from, is re-derived from the clean table (a late
+    early event shifts seniority and the next gaps), the re-derived rows are
+    compared with the stored ones, and only the day partitions where a row
+    changes are rewritten.
     """
-    shared_dir(spark)
-    valid, _ = split_valid(delivery)
-    touched = valid.select(*KEY).distinct()
-    ingest(spark, delivery, clean_path, quarantine_path, batch)
+
+    def refresh(rows: DataFrame) -> None:
+        _refresh_facts(spark, rows, clean_path, facts_path, semantics)
+
+    ingest(spark, delivery, clean_path, quarantine_path, batch, refresh)
+
+
+def _refresh_facts(
+    spark: SparkSession, rows: DataFrame, clean_path: str, facts_path: str, semantics: Semantics
+) -> None:
     clean = read_clean(spark, clean_path)
-    fresh = actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics)
-    fresh = fresh.checkpoint(eager=True)
     if not table_exists(spark, facts_path):
-        write_actions(actions_from_events(clean, semantics), facts_path)
+        stage(actions_from_events(clean, semantics), facts_path)
+        _finish_facts(spark, facts_path)
         return
+    _finish_facts(spark, facts_path)
+    shared_dir(spark)
+    touched = rows.where(F.col(ROLE) != KEPT).select(*KEY).distinct()
+    fresh = actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics).checkpoint(eager=True)
     facts = read_actions_table(spark, facts_path)
-    stored = facts.join(touched, list(KEY), "left_semi")
-    changed_days = (
-        fresh.exceptAll(stored).select("day").union(stored.exceptAll(fresh).select("day")).distinct()
-    )
-    keep = facts.join(changed_days, "day", "left_semi").join(touched, list(KEY), "left_anti")
-    replace = fresh.join(changed_days, "day", "left_semi")
-    result = keep.unionByName(replace).checkpoint(eager=True)
-    if result.isEmpty():
+    stored = facts.join(touched, list(KEY), "left_semi").select(*ACTION_COLUMNS)
+    changed = fresh.exceptAll(stored).select("day").union(stored.exceptAll(fresh).select("day"))
+    days = [r[0] for r in changed.distinct().collect()]
+    if not days:
         return
-    write_actions(result, facts_path)
+    keep = facts.where(F.col("day").isin(days)).join(touched, list(KEY), "left_anti")
+    blank = spark.createDataFrame([(d,) for d in days], fresh.select("day").schema)
+    result = keep.unionByName(fresh.where(F.col("day").isin(days))).unionByName(blank, allowMissingColumns=True)
+    stage(result, facts_path)
+    _finish_facts(spark, facts_path)
+
+
+def _finish_facts(spark: SparkSession, facts_path: str) -> None:
+    rows = staged_rows(spark, facts_path)
+    if rows is not None:
+        write_parts(rows, facts_path, "day")
+        mark_applied(spark, facts_path)
 
 
 def ingest_folder(spark: SparkSession, feed_path: str, out: "str | None" = None) -> dict[str, str]:

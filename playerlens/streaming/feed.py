@@ -6,47 +6,55 @@ schema. Each micro-batch, in ``foreachBatch``:
 1. invalid rows go to the quarantine under the batch id (a replayed batch
    overwrites its own quarantine slice, so nothing is counted twice);
 2. valid rows are upserted into the clean event table by event id;
-3. the derived tables are refreshed for what the batch touched:
+3. the derived tables are refreshed for what the batch touched, including the
+   days and players that a correction takes an event from:
    * ``player_day``: per player and UTC day totals (amount, win, events, and
-     play-only amount and events), rewritten for the touched days;
+     play-only amount, win and events), rewritten for the touched days;
    * ``brand_day``: per brand and UTC day play revenue, for the touched days;
-   * ``players``: lifetime play wager, play days and last play day, for the
-     touched players, recomputed from ``player_day``.
+   * ``players``: lifetime play wager, play days and last play day,
+     recomputed from ``player_day`` for the touched buckets of players.
 
-Every refresh recomputes whole groups from the clean table instead of adding
+Every refresh recomputes whole groups from clean events instead of adding
 deltas, so late events and corrections are applied exactly whenever they
-land, no watermark drops anything, and a batch replayed after a failure
-yields the same tables. Progress is checkpointed under the shared folder;
-a restarted query resumes after the last committed batch.
+land and no watermark drops anything. What a batch touches is staged before
+any table changes (see :func:`playerlens.operators.events.upsert_events`), so a
+batch that fails at any step is finished when the query restarts. Progress is
+checkpointed under the shared folder; a restarted query resumes after the last
+committed batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playerlens.functions.columns import is_play
 from playerlens.operators.events import (
     DAY_COL,
-    by_day,
-    append_quarantine,
-    split_valid,
-    table_exists,
-    upsert_events,
+    KEPT,
+    OLD,
+    ROLE,
     with_event_day,
 )
+from playerlens.operators.partitions import replace_parts
+from playerlens.plans.event_jobs import ingest
 from playerlens.semantics import DEFAULT, KEY, Semantics
 from playerlens.sources.events import read_events_stream
 
 
 @dataclass(frozen=True)
 class FeedTables:
-    """Locations of the tables one feed stream maintains."""
+    """Locations of the tables one feed stream maintains.
+
+    ``players`` is kept in ``buckets`` partitions by a hash of the player key;
+    the number is fixed for the life of the table.
+    """
 
     base: str
+    buckets: int = 32
 
     @property
     def clean(self) -> str:
@@ -73,11 +81,6 @@ class FeedTables:
         return f"{self.base}/_checkpoint"
 
 
-def _clean_days(spark: SparkSession, tables: FeedTables, days: list) -> DataFrame:
-    # Literal day filter: Parquet partition pruning reads only these days.
-    return spark.read.parquet(tables.clean).where(F.col(DAY_COL).isin(days))
-
-
 def player_day_totals(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     """Per player and UTC day: totals over all types and over play events."""
     play = is_play("type", semantics)
@@ -88,6 +91,9 @@ def player_day_totals(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataF
         F.sum(F.when(play, F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0)))
         .cast("decimal(28,2)")
         .alias("play_amount"),
+        F.sum(F.when(play, F.coalesce(F.col("win"), F.lit(0))).otherwise(F.lit(0)))
+        .cast("decimal(28,2)")
+        .alias("play_win"),
         F.count(F.when(play, F.lit(1))).alias("play_events"),
     )
 
@@ -120,53 +126,38 @@ def player_running_kpis(player_day: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    by_day(df, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int")
 
 
-def _refresh(spark: SparkSession, tables: FeedTables, batch: DataFrame, semantics: Semantics) -> None:
-    valid = with_event_day(batch)
-    # Days and players a batch touches are bounded by its own size; only the
-    # short list of days is brought to the driver, to prune partitions.
-    days = [r[0] for r in valid.select(DAY_COL).distinct().collect()]
+def _refresh(spark: SparkSession, tables: FeedTables, rows: DataFrame, semantics: Semantics) -> None:
+    # Only the touched days and buckets, both short lists, reach the driver.
+    days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
     if not days:
         return
-    # These read the clean table and overwrite other tables, so no lineage cut
-    # is needed before writing.
-    clean = _clean_days(spark, tables, days)
-    _overwrite_days(player_day_totals(clean, semantics), tables.player_day)
-    _overwrite_days(brand_day_totals(clean, semantics), tables.brand_day)
-    touched = valid.select(*KEY).distinct()
-    player_day = spark.read.parquet(tables.player_day)
-    updated = player_running_kpis(player_day.join(touched, list(KEY), "left_semi"))
-    if table_exists(spark, tables.players):
-        current = spark.read.parquet(tables.players)
-        merged = current.join(touched, list(KEY), "left_anti").unionByName(updated)
-    else:
-        merged = updated
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(tables.players)
+    clean = rows.where(F.col(ROLE) != OLD)
+    replace_parts(player_day_totals(clean, semantics), tables.player_day, "day", days)
+    replace_parts(brand_day_totals(clean, semantics), tables.brand_day, "day", days)
+    bucket = _bucket(tables.buckets)
+    touched = [r[0] for r in rows.where(F.col(ROLE) != KEPT).select(bucket).distinct().collect()]
+    player_day = _filled(spark.read.parquet(tables.player_day), "playerid").where(bucket.isin(touched))
+    players = player_running_kpis(player_day).withColumn("bucket", bucket)
+    replace_parts(players, tables.players, "bucket", touched)
+
+
+def _filled(df: DataFrame, key: str) -> DataFrame:
+    """Without the blank rows that stand for replaced partitions."""
+    return df.where(F.col(key).isNotNull())
 
 
 def process_batch(
     spark: SparkSession, tables: FeedTables, batch: DataFrame, batch_id: int, semantics: Semantics = DEFAULT
 ) -> None:
     """Apply one micro-batch of feed rows to every table."""
-    valid, bad = split_valid(batch)
-    append_quarantine(bad, tables.quarantine, str(batch_id))
-    # Days of earlier versions of corrected events must be refreshed too.
-    if table_exists(spark, tables.clean):
-        ids = valid.select("event_id").distinct()
-        clean = spark.read.parquet(tables.clean)
-        # Only (event_id, day) is read to locate earlier versions; full rows
-        # come from those day partitions alone.
-        located = clean.select("event_id", DAY_COL).join(ids, "event_id", "left_semi")
-        days = [r[0] for r in located.select(DAY_COL).distinct().collect()]
-        earlier = clean.where(F.col(DAY_COL).isin(days)).join(ids, "event_id", "left_semi").drop(DAY_COL)
-        touched = valid.unionByName(earlier).checkpoint(eager=True)
-    else:
-        touched = valid.checkpoint(eager=True)
-    upsert_events(spark, valid, tables.clean)
-    _refresh(spark, tables, touched, semantics)
+    ingest(
+        spark, batch, tables.clean, tables.quarantine, str(batch_id),
+        refresh=lambda rows: _refresh(spark, tables, rows, semantics),
+    )
 
 
 def start_feed_stream(
@@ -188,12 +179,36 @@ def start_feed_stream(
 
 
 def read_player_day(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.parquet(tables.player_day).select(*KEY, "day", "amount", "win", "events")
+    rows = _filled(spark.read.parquet(tables.player_day), "playerid")
+    return rows.select(*KEY, "day", "amount", "win", "events")
 
 
 def read_brand_day(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.parquet(tables.brand_day).select("clientid", "day", "active_players", "wagered", "won", "ggr")
+    rows = _filled(spark.read.parquet(tables.brand_day), "active_players")
+    return rows.select("clientid", "day", "active_players", "wagered", "won", "ggr")
 
 
 def read_players(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.parquet(tables.players).select(*KEY, "wagConv_hist", "nday_hist", "maxdate")
+    rows = _filled(spark.read.parquet(tables.players), "playerid")
+    return rows.select(*KEY, "wagConv_hist", "nday_hist", "maxdate")
+
+
+def read_play_days(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Play revenue per player and day beside that of the player's brand."""
+    player = _filled(spark.read.parquet(tables.player_day), "playerid").where("play_events > 0")
+    brand = read_brand_day(spark, tables).select(
+        "clientid",
+        "day",
+        F.col("active_players").alias("brand_players"),
+        F.col("wagered").alias("brand_wagered"),
+        F.col("won").alias("brand_won"),
+    )
+    return player.join(brand, ["clientid", "day"]).select(
+        *KEY,
+        "day",
+        F.col("play_amount").alias("wagered"),
+        F.col("play_win").alias("won"),
+        "brand_players",
+        "brand_wagered",
+        "brand_won",
+    )

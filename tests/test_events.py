@@ -12,7 +12,18 @@ from table_compare import data_dir
 from playerlens.operators.events import latest_per_event, read_clean, split_valid
 from playerlens.plans.event_jobs import actions_from_events, ingest, merge_late_events, read_actions_table, write_actions
 from playerlens.sources.events import EVENTS_SCHEMA, read_events
-from playerlens.streaming.feed import FeedTables, read_players, start_feed_stream
+from playerlens.operators import partitions
+from playerlens.streaming.feed import (
+    FeedTables,
+    brand_day_totals,
+    player_day_totals,
+    player_running_kpis,
+    process_batch,
+    read_brand_day,
+    read_player_day,
+    read_players,
+    start_feed_stream,
+)
 
 
 def ts(day, hour=12):
@@ -96,6 +107,57 @@ def test_late_merge_equals_full_build(spark, folder):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+# Made-up corrections: event 4 was the only one of its day and moves to another
+# day and player, event 2 stops being play, event 3 changes player.
+MOVED = [
+    ev(4, 9, 10, player=3, typ="DEPOSIT"),
+    ev(2, 2, 10, typ="DEPOSIT"),
+    ev(3, 3, 10, player=2, amount="7.00"),
+]
+
+
+def assert_equal_rows(got, want):
+    want = want.select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_merge_follows_events_to_other_days_and_players(spark, folder):
+    clean, quarantine, facts = f"{folder}/clean", f"{folder}/q", f"{folder}/facts"
+    ingest(spark, frame(spark, FIRST), clean, quarantine, "a")
+    write_actions(actions_from_events(read_clean(spark, clean)), facts)
+    for _ in range(2):
+        merge_late_events(spark, frame(spark, MOVED), clean, quarantine, facts, "b")
+        full = latest_per_event(split_valid(frame(spark, FIRST + MOVED))[0])
+        assert_equal_rows(read_clean(spark, clean), full)
+        assert_equal_rows(read_actions_table(spark, facts), actions_from_events(full))
+
+
+@pytest.mark.parametrize("step", ["clean_events", "player_day", "brand_day", "players", "none"])
+def test_feed_tables_follow_corrections_also_after_a_failure(spark, folder, step, monkeypatch):
+    """A batch that fails while a table is written is finished by its replay."""
+    tables = FeedTables(f"{folder}/tables", buckets=3)
+    process_batch(spark, tables, frame(spark, FIRST), 0)
+    write = partitions.write_parts
+
+    def failing(df, path, part):
+        if path.endswith(step):
+            raise OSError("made-up failure")
+        write(df, path, part)
+
+    if step != "none":
+        monkeypatch.setattr(partitions, "write_parts", failing)
+        with pytest.raises(OSError):
+            process_batch(spark, tables, frame(spark, MOVED), 1)
+        monkeypatch.setattr(partitions, "write_parts", write)
+    process_batch(spark, tables, frame(spark, MOVED), 1)
+    full = latest_per_event(split_valid(frame(spark, FIRST + MOVED))[0])
+    assert_equal_rows(read_clean(spark, tables.clean), full)
+    days = player_day_totals(full)
+    assert_equal_rows(read_player_day(spark, tables), days)
+    assert_equal_rows(read_brand_day(spark, tables), brand_day_totals(full))
+    assert_equal_rows(read_players(spark, tables), player_running_kpis(days))
+
+
 def test_stream_survives_restart_and_matches_batch(spark, folder):
     landing = f"{folder}/landing"
     tables = FeedTables(f"{folder}/tables")
