@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import first_days, gap_horizon, is_mobile, is_play, to_cents
+from playerlens.operators.cohorts import Cohort
 from playerlens.operators.distinct import daily, new_per_day, value_days
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
@@ -195,8 +196,43 @@ def _join_day(left: DataFrame, right: DataFrame, counts: list[str]) -> DataFrame
 def daily_totals(actions: DataFrame) -> DataFrame:
     """Player-day totals over all action types: wagered, won (NULL only when
     every amount of the day is NULL) and the highest delivered seniority."""
-    return actions.groupBy(*KEY, "day").agg(
+    return actions.groupBy(*KEY, "day").agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [
         F.sum("magnvalconv").cast("decimal(28,2)").alias("magnvalconv"),
         F.sum("magnwinconv").cast("decimal(28,2)").alias("magnwinconv"),
         F.max("playerseniority").cast("int").alias("playerseniority"),
+    ]
+
+
+def daily_helpers(
+    actions: DataFrame,
+    horizons: "tuple[int, ...]" = (7, 14, 30),
+    cohort: "Cohort | None" = None,
+    semantics: Semantics = DEFAULT,
+) -> DataFrame:
+    """The player-day totals with the columns that two-stage KPIs are built
+    from: day flags (``nday_*_pp``, 1 or NULL) and the day's mean play gaps,
+    overall and in the player's first days. ``cohort`` keeps whole players.
+    """
+    play = is_play("type", semantics)
+    gaps = {"d2Play": "playerd2play", "d2PlayGame": "playerd2playgame", "d2PlayGameType": "playerd2playgametype"}
+    flags = [
+        F.max(F.when(play & first_days(n, semantics=semantics), F.lit(1))).alias(f"nday_df{n:02d}_pp")
+        for n in horizons
+    ]
+    early = [
+        F.avg(F.when(gap_horizon(n, semantics=semantics), F.col(c))).alias(f"{name}_df{n:02d}")
+        for n in horizons
+        for name, c in gaps.items()
+    ]
+    out = actions.groupBy(*KEY, "day").agg(
+        *_totals(), *flags, F.max(F.when(play, F.lit(1))).alias("nday_hist_pp"), *early,
+        *[F.avg(c).alias(c) for c in gaps.values()],
     )
+    if cohort is not None:
+        columns = out.columns
+        out = out.withColumn("_in", cohort.player_flag_window(order="day")).where("_in").select(*columns)
+    return out

@@ -9,17 +9,21 @@ written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playerlens.operators.cohorts import Cohort
 from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.operators.prepare import play_gaps, seniority_by_day
+from playerlens.operators.rollup import daily_helpers
 from playerlens.operators.snapshot import build_snapshot
 from playerlens.plans import models, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
+from playerlens.plans.profile import player_profile
 from playerlens.session import run_folder
 from playerlens.operators.events import read_clean
 from playerlens.operators.partitions import write_parts
 from playerlens.plans.event_jobs import actions_from_events, ingest_folder, read_actions_table, write_actions
-from playerlens.sources.tables import Tables, table_path
+from playerlens.sources.tables import Tables, registered_table, table_path
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -118,3 +122,32 @@ def churn_model(spark, folder) -> DataFrame:
 def ggr_forecast(spark, folder) -> DataFrame:
     """Forecast of revenue still to come for every player-day."""
     return models.ggr_forecast(_t(spark, folder).actions)
+
+
+def game_breadth_by_month(spark, folder) -> DataFrame:
+    """Distinct games and products per player and month."""
+    return reports.game_breadth_by_month(_t(spark, folder).actions)
+
+
+def player_month_movement(spark, folder) -> DataFrame:
+    """New, retained, returned and lapsed players per brand and month."""
+    return reports.player_month_movement(_t(spark, folder).actions)
+
+
+def day_rollup_helpers(spark, folder) -> DataFrame:
+    """Player-day table of online actions, for players active in late May."""
+    online = _t(spark, folder).actions.where(F.col("wherechannel") == "Internet")
+    return daily_helpers(online, cohort=Cohort("2025-05-15", "2025-05-31", mode="any_day"))
+
+
+def registered_tables_profile(spark, folder) -> DataFrame:
+    """Profile over registered tables: the actions as a view without repeated
+    rows and without spaces around the type, and the snapshot as it is."""
+    t = _t(spark, folder)
+    t.actions.withColumn("type", F.trim("type")).distinct().createOrReplaceTempView("cleaned_actions")
+    t.snapshot.createOrReplaceTempView("current_snapshot")
+    return player_profile(
+        registered_table(spark, "cleaned_actions", "daily_action"),
+        snapshot=registered_table(spark, "current_snapshot", "player_profile"),
+        features=["wagConv_hist", "wagConv_df07", "nday_hist"],
+    )

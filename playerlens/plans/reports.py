@@ -204,3 +204,65 @@ def sample_players(actions: DataFrame, fraction: float = 0.01, seed: int = 17) -
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEY])
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     return actions.where(u < F.lit(float(fraction)))
+
+
+def _month(day: str = "day") -> F.Column:
+    return F.trunc(F.col(day), "month").alias("month")
+
+
+def game_breadth_by_month(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
+    """Distinct games and products played per player and calendar month, 0 for
+    a month with other actions only.
+
+    Games and products are stacked as rows and counted by hash aggregation, so
+    no task holds the set of a busy player's games.
+    """
+    play = is_play("type", semantics)
+    values = F.array(
+        F.struct(F.lit("game").alias("kind"), F.when(play, F.col("objgameid").cast("string")).alias("value")),
+        F.struct(F.lit("product").alias("kind"), F.when(play, F.col("objprod")).alias("value")),
+    )
+    distinct = actions.select(*KEY, _month(), F.inline(values)).distinct()
+
+    def count(kind: str) -> F.Column:
+        return F.count(F.when(F.col("kind") == kind, F.col("value")))
+
+    return distinct.groupBy(*KEY, "month").agg(count("game").alias("ngame"), count("product").alias("nprod"))
+
+
+def player_month_movement(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
+    """Per brand and month: players active, new, retained from the month
+    before, returned after a break, and lapsed since the month before."""
+    months = actions.where(is_play("type", semantics)).select(*KEY, _month()).distinct()
+    history = Window.partitionBy(*KEY).orderBy("month")
+    before, after = F.lag("month").over(history), F.lead("month").over(history)
+    following = F.add_months("month", 1)
+    steps = months.select(
+        "clientid",
+        "month",
+        F.when(before.isNull(), "new").when(F.add_months(before, 1) == F.col("month"), "retained")
+        .otherwise("returned").alias("step"),
+        F.when(after.isNull() | (after > following), following).alias("lapse_month"),
+    )
+    events = steps.select(
+        "clientid",
+        F.inline(
+            F.array(
+                F.struct(F.col("month"), F.col("step")),
+                F.struct(F.col("lapse_month").alias("month"), F.lit("lapsed").alias("step")),
+            )
+        ),
+    ).where(F.col("month").isNotNull())
+
+    def count(*names: str) -> F.Column:
+        return F.count(F.when(F.col("step").isin(*names), F.lit(1)))
+
+    counts = events.groupBy("clientid", "month").agg(
+        count("new", "retained", "returned").alias("active"),
+        count("new").alias("new_players"),
+        count("retained").alias("retained"),
+        count("returned").alias("returned"),
+        count("lapsed").alias("lapsed"),
+    )
+    # Nobody has lapsed yet in the month after the last one with play.
+    return counts.where(F.col("month") <= months.agg(F.max("month")).scalar())

@@ -122,6 +122,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def registered_table(spark: SparkSession, registered: str, name: str) -> DataFrame:
+    """The catalog table or view ``registered``, with the column check of the
+    input ``name``. A name that isn't registered is an error."""
+    if not spark.catalog.tableExists(registered):
+        raise KeyError(f"no table or view is registered as {registered!r}")
+    return check_columns(spark.table(registered), REQUIRED[name], registered)
+
+
 class Tables:
     """Named inputs in one folder, read on first use.
 
