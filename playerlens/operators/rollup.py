@@ -210,6 +210,7 @@ def _totals() -> list[Column]:
 def daily_helpers(
     actions: DataFrame,
     horizons: "tuple[int, ...]" = (7, 14, 30),
+    gap_horizons: "tuple[int, ...]" = (7, 14),
     cohort: "Cohort | None" = None,
     semantics: Semantics = DEFAULT,
 ) -> DataFrame:
@@ -225,7 +226,7 @@ def daily_helpers(
     ]
     early = [
         F.avg(F.when(gap_horizon(n, semantics=semantics), F.col(c))).alias(f"{name}_df{n:02d}")
-        for n in horizons
+        for n in gap_horizons
         for name, c in gaps.items()
     ]
     out = actions.groupBy(*KEY, "day").agg(

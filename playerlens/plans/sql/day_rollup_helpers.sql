@@ -18,9 +18,6 @@ SELECT playerid, customerid, clientid, day,
   avg(playerd2play) FILTER (o.playerseniority < 14) AS d2Play_df14,
   avg(playerd2playgame) FILTER (o.playerseniority < 14) AS d2PlayGame_df14,
   avg(playerd2playgametype) FILTER (o.playerseniority < 14) AS d2PlayGameType_df14,
-  avg(playerd2play) FILTER (o.playerseniority < 30) AS d2Play_df30,
-  avg(playerd2playgame) FILTER (o.playerseniority < 30) AS d2PlayGame_df30,
-  avg(playerd2playgametype) FILTER (o.playerseniority < 30) AS d2PlayGameType_df30,
   avg(o.playerd2play) AS playerd2play, avg(o.playerd2playgame) AS playerd2playgame,
   avg(o.playerd2playgametype) AS playerd2playgametype
 FROM online o JOIN cohort USING (playerid, customerid, clientid)
