@@ -16,6 +16,10 @@ from playerlens.functions.columns import is_play
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 
+GAP_KEY = (*KEY, "day", "objgameid", "gametype")
+GAPS = ("playerd2play", "playerd2playgame", "playerd2playgametype")
+
+
 def _prev_day(keys, day: str = "day") -> Column:
     """Latest strictly earlier day within ``keys`` (rows are unique per day)."""
     w = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +48,11 @@ def play_gaps(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     game / game type, NULL when that value is NULL.
     """
     play = actions.where(is_play("type", semantics))
-    tuples = play.select(*KEY, "day", "objgameid", "gametype").distinct()
+    return _gaps_of(play.select(*GAP_KEY).distinct(), play)
+
+
+def _gaps_of(tuples: DataFrame, play: DataFrame) -> DataFrame:
+    """Add the gaps between play days to distinct rows of :data:`GAP_KEY`."""
     player_days = play.select(*KEY, "day").distinct().withColumn("_prev", _prev_day(KEY))
     game_days = (
         play.where(F.col("objgameid").isNotNull())
@@ -82,40 +90,14 @@ def derive_action_columns(rows: DataFrame, semantics: Semantics = DEFAULT) -> Da
     on play rows only and count from the latest strictly earlier play day
     (overall, same game, same game type).
     """
-    play_flag = is_play("type", semantics)
-    days = rows.groupBy(*KEY, "day").agg(F.max(F.when(play_flag, F.lit(1)).otherwise(F.lit(0))).alias("_play"))
-    whole = Window.partitionBy(*KEY)
-    before = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *KEY,
-        "day",
-        F.datediff(F.col("day"), F.min("day").over(whole)).cast("int").alias("_sen"),
-        F.max(F.when(F.col("_play") == 1, F.col("day"))).over(before).alias("_prev"),
-    )
-    play = rows.where(play_flag)
-    game_days = (
-        play.where(F.col("objgameid").isNotNull())
-        .select(*KEY, "objgameid", "day")
-        .distinct()
-        .withColumn("_prev_game", _prev_day([*KEY, "objgameid"]))
-    )
-    type_days = (
-        play.where(F.col("gametype").isNotNull())
-        .select(*KEY, "gametype", "day")
-        .distinct()
-        .withColumn("_prev_type", _prev_day([*KEY, "gametype"]))
-    )
-    joined = (
-        rows.join(days, [*KEY, "day"], "left")
-        .join(game_days, [*KEY, "objgameid", "day"], "left")
-        .join(type_days, [*KEY, "gametype", "day"], "left")
-    )
-    is_p = F.coalesce(play_flag, F.lit(False))
-    base = [c for c in rows.columns]
-    return joined.select(
-        *base,
-        F.col("_sen").alias("playerseniority"),
-        F.when(is_p, F.datediff("day", "_prev")).cast("int").alias("playerd2play"),
-        F.when(is_p, F.datediff("day", "_prev_game")).cast("int").alias("playerd2playgame"),
-        F.when(is_p, F.datediff("day", "_prev_type")).cast("int").alias("playerd2playgametype"),
+    play = is_play("type", semantics)
+    # One narrow lookup, so the full rows are shuffled once.
+    seniority = rows.select(*KEY, "day").distinct()
+    seniority = seniority.withColumn("playerseniority", F.datediff("day", F.min("day").over(Window.partitionBy(*KEY))).cast("int"))
+    lookup = _gaps_of(rows.select(*GAP_KEY).distinct(), rows.where(play)).join(seniority, [*KEY, "day"])
+    found = lookup.select(*[F.col(c).alias(f"_{c}") for c in GAP_KEY], "playerseniority", *GAPS)
+    same = [F.col(c) == F.col(f"_{c}") for c in (*KEY, "day")]
+    same += [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("objgameid", "gametype")]
+    return rows.join(found, same, "left").select(
+        *rows.columns, "playerseniority", *[F.when(play, F.col(gap)).alias(gap) for gap in GAPS]
     )

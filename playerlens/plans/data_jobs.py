@@ -16,13 +16,20 @@ from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.operators.prepare import play_gaps, seniority_by_day
 from playerlens.operators.rollup import daily_helpers
 from playerlens.operators.snapshot import build_snapshot
-from playerlens.plans import models, reports
+from playerlens.plans import dated_profiles, models, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.plans.profile import player_profile
 from playerlens.session import run_folder
 from playerlens.operators.events import read_clean
 from playerlens.operators.partitions import write_parts
-from playerlens.plans.event_jobs import actions_from_events, ingest_folder, read_actions_table, write_actions
+from playerlens.plans.event_jobs import (
+    actions_from_events,
+    ingest_folder,
+    merge_late_events,
+    read_actions_table,
+    write_actions,
+)
+from playerlens.sources.events import read_events
 from playerlens.sources.tables import Tables, registered_table, table_path
 
 
@@ -151,3 +158,31 @@ def registered_tables_profile(spark, folder) -> DataFrame:
         snapshot=registered_table(spark, "current_snapshot", "player_profile"),
         features=["wagConv_hist", "wagConv_df07", "nday_hist"],
     )
+
+
+MONTH_ENDS = ("2025-01-31", "2025-02-28", "2025-03-31", "2025-04-30", "2025-05-31")
+
+
+def month_end_profiles(spark, folder) -> DataFrame:
+    """Profiles at each month end with the outcomes of the next 30 days."""
+    return dated_profiles.month_end_profiles(_t(spark, folder).actions, MONTH_ENDS)
+
+
+def nightly_profile_refresh(spark, folder, out: "str | None" = None) -> DataFrame:
+    """Bring both deliveries of the feed into the clean events and action facts
+    below ``out``, then publish the snapshot and the profile of the reporting
+    day, and return the profile.
+
+    A run that failed or is repeated may be started again with the same
+    ``out``. Each run publishes into a folder of its own, so readers never see
+    half a table."""
+    base = out or run_folder(spark, "nightly")
+    facts = f"{base}/daily_action"
+    for name in ("action_events", "action_events_late"):
+        delivery = read_events(spark, table_path(folder, name))
+        merge_late_events(spark, delivery, f"{base}/clean_events", f"{base}/quarantine", facts, name)
+    actions = read_actions_table(spark, facts)
+    published = run_folder(spark, "published")
+    build_snapshot(actions, AS_OF).write.parquet(f"{published}/player_profile")
+    dated_profiles.profile_as_of(actions, AS_OF).write.parquet(f"{published}/profile")
+    return spark.read.parquet(f"{published}/profile")

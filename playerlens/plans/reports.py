@@ -141,27 +141,23 @@ def retention_cohort_matrix(actions: DataFrame, semantics: Semantics = DEFAULT)
     days = days.select(
         *KEY, "day", "_play", F.to_date(F.date_trunc("week", start)).alias("cohort_week")
     )
-    sizes = days.select(*KEY, "cohort_week").distinct().groupBy("cohort_week").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
-    weeks = (
-        days.where(F.col("_play") == 1)
-        .select(
-            *KEY,
-            "cohort_week",
-            (F.datediff(F.to_date(F.date_trunc("week", F.col("day"))), F.col("cohort_week")) / 7)
-            .cast("int")
-            .alias("week_offset"),
-        )
-        .where(F.col("week_offset") >= 0)
-        .distinct()
+    weeks = days.groupBy(
+        *KEY,
+        "cohort_week",
+        (F.datediff(F.to_date(F.date_trunc("week", F.col("day"))), F.col("cohort_week")) / 7)
+        .cast("int")
+        .alias("week_offset"),
+    ).agg(F.max("_play").alias("_play"))
+    counts = weeks.groupBy("cohort_week", "week_offset").agg(
+        F.sum("_play").cast("bigint").alias("active"), F.count(F.lit(1)).alias("_players")
     )
-    active = weeks.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active"))
-    return active.join(sizes, "cohort_week").select(
+    # Every player of a cohort has a row in its first week, so that week's count is its size.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("_players"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).where(F.col("active") > 0).select(
         "cohort_week",
         "week_offset",
-        F.col("cohort_size").cast("bigint").alias("cohort_size"),
-        F.col("active").cast("bigint").alias("active"),
+        "cohort_size",
+        "active",
         (F.col("active").cast("double") / F.col("cohort_size").cast("double")).alias("share"),
     )
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("daily_action", "player_profile", "player_profile_other", "game_catalog", "action_events")
+TABLES = ("daily_action", "player_profile", "player_profile_other", "game_catalog", "action_events", "action_events_late")
 
 
 def data_dir(name: str) -> str:
