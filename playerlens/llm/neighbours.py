@@ -6,6 +6,11 @@ descends to the strings that share the longest prefix with its own and then
 ascends, one bit at a time and together with all others, until enough vectors
 share what is left. The arrays of all trees are one sorted table, dealt out by
 ranges, so neither a tree nor a region of many similar vectors needs one task.
+
+How many trees there must be, and how many vectors a query must look at, depends
+on the vectors and grows with their number. So a sample of the queries is first
+answered exactly, which shows how much of it any such forest would find. Where a
+forest would have to look at everything, all vectors are searched instead.
 """
 
 from __future__ import annotations
@@ -20,9 +25,15 @@ from pyspark.sql import functions as F
 from playerlens.llm.tables import written
 
 BITS = 48
+#: Trees, and vectors that a query looks at in each of them, at least. More are
+#: used where the sample needs them: first up to ``WIDER`` times the vectors, as
+#: one task holds several times as many, then more trees.
 TREES = 16
-#: Vectors that a query looks at in each tree, at least.
 REACH = 4096
+WIDER = 4
+#: Vectors in one task, as a multiple of the reach.
+PART = 8
+SAMPLE = 100
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -55,6 +66,72 @@ def prefix_ranges(ordered: np.ndarray, queries: np.ndarray, reach: int) -> tuple
     return low, high
 
 
+def measured_recall(groups: DataFrame, sample: list, longest: float, k: int, trees: int, reaches: list[int]) -> np.ndarray:
+    """Share of the k true neighbours of the sampled queries that a forest finds
+    with each reach. Ranges of much more than ``reach`` vectors don't count, as
+    tasks would cut them: queries unlike the vectors have such ranges."""
+    ids, asked = np.array([q["id"] for q in sample]), np.array([q["vector"] for q in sample])
+    own = np.stack([strings(asked, longest, True, t) for t in range(trees)], axis=1)
+    width = np.int64(1) << np.arange(BITS + 1, dtype=np.int64)
+    start = own[:, :, None] // width * width
+
+    def best(scores: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        top = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
+        return scores[top], near[top]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(start.shape, np.int64)
+        found = [(np.zeros(0), np.zeros((0, trees), np.int64))] * len(ids)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            vectors = matrix(batch["vector"], asked.shape[1])
+            near = np.stack([strings(vectors, longest, False, t) for t in range(trees)], axis=1)
+            for t in range(trees):
+                ordered = np.sort(near[:, t])
+                sizes[:, t] += np.searchsorted(ordered, start[:, t] + width) - np.searchsorted(ordered, start[:, t])
+            scores = asked @ vectors.T
+            scores[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            found = [best(*map(np.concatenate, zip(f, best(s, near)))) for f, s in zip(found, scores)]
+        yield pa.record_batch(
+            [pa.array(range(len(ids)), pa.int32()), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in (sizes, *zip(*found)))],
+            names=["at", "sizes", "scores", "strings"],
+        )
+
+    def merge(table: pa.Table) -> pa.Table:
+        at = table["at"][0].as_py()
+        sizes = sum(np.frombuffer(x, np.int64) for x in table["sizes"].to_pylist()).reshape(trees, -1)
+        scores, near = (np.frombuffer(b"".join(table[c].to_pylist()), d) for c, d in (("scores", float), ("strings", np.int64)))
+        scores, near = best(scores, near.reshape(-1, trees))
+        # Bits that differ, counted from the first one that does.
+        apart = np.frexp((near ^ own[at]).astype(float))[1][scores > -np.inf]
+        found, tree = [], np.arange(trees)
+        for reach in reaches:
+            level = np.minimum((sizes < reach).sum(axis=1), BITS)
+            found.append(((apart <= level) & (sizes[tree, level] <= PART // 2 * reach)).any(axis=1).mean())
+        return pa.table({"found": pa.array([found], pa.list_(pa.float64()))})
+
+    measured = groups.select("id", "vector").mapInArrow(measure, "at int, sizes binary, scores binary, strings binary")
+    return np.mean([r["found"] for r in measured.groupBy("at").applyInArrow(merge, "found array<double>").collect()], axis=0)
+
+
+def forest_size(groups: DataFrame, n: int, longest: float, k: int, recall: float, trees: int, reach: int) -> tuple[int, int] | None:
+    """Trees and reach, not below those given, that find the wanted share of
+    the true neighbours of the sampled queries; None if such a forest would look
+    at as many vectors for each query as the ``n`` there are."""
+    sample = groups.where("query").orderBy(F.xxhash64("id")).select("id", "vector").limit(SAMPLE).collect()
+    if n <= reach or not sample:
+        return trees, reach
+    least = trees * reach
+    while trees * reach <= max(n, least):
+        reaches = [r for r in (reach << i for i in range(WIDER.bit_length())) if trees * r <= max(n, least)]
+        for wider, found in zip(reaches, measured_recall(groups, sample, longest, k, trees, reaches)):
+            if found >= recall:
+                return trees, wider
+        trees *= 2
+    return None
+
+
 def search_sorted(table: pa.Table, dimension: int, k: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Answer the queries of one range of the forest from the vectors in it."""
     trees = table["tree"].to_numpy()
@@ -81,9 +158,14 @@ def search_sorted(table: pa.Table, dimension: int, k: int, reach: int) -> Iterat
                 )
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREES, reach: int = REACH) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, trees: int = TREES, reach: int = REACH) -> DataFrame:
     """The k vectors with the largest inner product found for each query row.
 
+    The forest has at least ``trees`` trees, in each of which a query looks at
+    ``reach`` vectors or more, and grows until a sample of the queries would find
+    ``recall`` of its true neighbours. The search itself finds slightly less, as
+    tasks cut some prefix ranges.
+
     ``vectors`` has vec_id and embedding; ``is_query`` selects its queries,
     which aren't their own neighbours. Returns query_id, rank (from 1), vec_id
     and score; ties go to the smaller vec_id. Null or zero vectors, and those
@@ -104,6 +186,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
     asked = valid.where("query").groupBy("vector").agg(F.lit(True).alias("query"))
     groups = written(equal.join(asked, "vector", "left").withColumn("query", F.coalesce("query", F.lit(False))), "vectors")
 
+    n = groups.count()
+    size = forest_size(groups, n, longest, k, recall, trees, reach)
+    # Without a forest each "tree" is a share of the vectors, searched whole.
+    trees, reach = size or (-(-n // (PART * reach)), n)
+
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = matrix(batch["vector"], dimension)
@@ -111,9 +198,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
                 rows = np.flatnonzero(batch["query"].to_numpy(zero_copy_only=False)) if query else np.arange(len(values))
                 kept = batch.select(["id", "vector"]).take(pa.array(rows))
                 for tree in range(trees):
-                    string = strings(values[rows], longest, query, tree)
+                    string = strings(values[rows], longest, query, tree) if size else np.zeros(len(rows), np.int64)
+                    here = pa.array(np.flatnonzero(rows % trees == tree) if not (size or query) else np.arange(len(rows)))
                     yield pa.record_batch(
-                        [pa.array(np.full(len(rows), tree, np.int32)), pa.array(string), pa.array(np.full(len(rows), query)), *kept.columns],
+                        [pa.array(np.full(len(here), tree, np.int32)), pa.array(string).take(here), pa.array(np.full(len(here), query)), *kept.take(here).columns],
                         names=["tree", "string", "query", "id", "vector"],
                     )
 
@@ -122,7 +210,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = TREE
             yield from search_sorted(pa.Table.from_batches(rows), dimension, k + 1, reach)
 
     forest = groups.select("id", "vector", "query").mapInArrow(plant, "tree int, string long, query boolean, id long, vector array<double>")
-    parts = max(trees, groups.count() * trees // (8 * reach))
+    parts = max(trees, n * trees // (PART * reach))
     found = forest.repartitionByRange(parts, "tree", "string").mapInArrow(search, "query long, id long, score double")
     best = (
         found.groupBy("query", "id").agg(F.max("score").alias("score"))

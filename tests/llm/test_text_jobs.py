@@ -198,6 +198,20 @@ def test_nearest_vectors(spark):
         assert found == np.lexsort((np.arange(460), -np.round(scores, 9)))[:5].tolist()
 
 
+@pytest.mark.parametrize("longest", [1, 100])
+def test_search_grows_until_it_finds_enough(spark, longest):
+    """One much longer vector makes all others look alike to a forest."""
+    known = np.random.default_rng(3).normal(size=(6000, 16))
+    known /= np.linalg.norm(known, axis=1)[:, None]
+    known[1] *= longest
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(known)], "vec_id long, embedding array<double>")
+    got = {(x["query_id"], x["vec_id"]) for x in nearest(vectors, F.col("vec_id") % 20 == 0, k=10, trees=4, reach=64).collect()}
+    scores = known[::20] @ known.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    true = {(20 * q, i) for q, row in enumerate(np.argsort(-scores)[:, :10].tolist()) for i in row}
+    assert len(got) == 3000 and len(got & true) >= 0.9 * len(true)
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # Invented entities, none of them real.
     rows = [
