@@ -30,8 +30,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document in sequences of 1024 tokens."""
-    return pack_documents(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(), END_ID)
+    """Places of every document in sequences of 1024 tokens, with checksums of
+    the token ids."""
+    return pack_documents(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(), END_ID).drop("ids")
 
 
 def sentencepiece_digests(spark: SparkSession, folder: str) -> DataFrame:

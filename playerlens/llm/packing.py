@@ -9,7 +9,6 @@ joining on their rank among the pieces of their length.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -22,14 +21,15 @@ from playerlens.llm.tables import written
 from playerlens.llm.words import slices
 
 CAPACITY = 1024
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 SLOT_SCHEMA = "length long, first_rank long, slots long, first_sequence long, offset long"
 RANK_GROUPS = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize each document, add ``end_id`` and cut what is longer than
-    ``capacity`` into pieces of that length, of which the first may be shorter."""
+    ``capacity`` into pieces of that length, of which the first may be shorter.
+    The ids of a piece are little-endian numbers of four bytes each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = byte_pairs(tokenizer_json), end_id.to_bytes(4, "little")
@@ -41,10 +41,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
                     size = len(ids) // 4
                     cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
+                        rows.append((doc_id, k, a, b - a, bytes(ids[4 * a : 4 * b])))
                 yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)
@@ -97,7 +97,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     groups = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group")) - F.col("_n")
-    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32")) - 1
+    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", F.crc32("ids"))) - 1
     slots = (
         spark.createDataFrame(best_fit(counts, capacity), SLOT_SCHEMA)
         .groupBy("length")
@@ -112,7 +112,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .join(F.broadcast(slots), "length")
         .withColumn("_slot", slot)
         .select(
-            "doc_id", "piece", "start", "length", "ids_crc32",
+            "doc_id", "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"),
             (F.col("_slot.first_sequence") + F.col("_rank") - F.col("_slot.first_rank")).alias("sequence_id"),
             F.col("_slot.offset").alias("offset"),
         )
@@ -122,7 +122,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` tokens as best
     fit finds. One row per piece: doc_id, piece, start (tokens of the document
-    before it), length, ids_crc32, sequence_id and offset.
+    before it), length, ids (four bytes each, little-endian), ids_crc32, sequence_id
+    and offset: a sequence is the ids of its pieces in the order of their offsets.
 
     A null or empty text is just the end id. Repeated rows are packed as often
     as they come; an empty table gives no rows; further columns are ignored."""

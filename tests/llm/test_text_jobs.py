@@ -76,6 +76,7 @@ def test_packing_is_whole_and_gapless(docs, none):
     pieces, places = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         part = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == part
         assert r["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes())
         pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"]))
         places[r["sequence_id"]].append((r["offset"], r["length"]))
