@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerlens.llm.alignment import align_tokenizers
 from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.near_copies import near_copies
 from playerlens.llm.neighbours import nearest
@@ -19,6 +21,7 @@ from playerlens.llm.sentencepieces import encoded_digests
 from playerlens.llm.tables import read
 from playerlens.llm.token_counts import token_counts
 from playerlens.llm.toxicity import score_toxicity, train_toxicity
+from playerlens.llm.whitening import whiten
 
 END_ID = 2
 SURROGATE_KEY_VARIABLE = "PLAYERLENS_SURROGATE_KEY"
@@ -97,3 +100,24 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read(spark, folder, "documents"), min_words=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, and how
+    common the links are in the whole corpus; groups of ids as a digest."""
+    docs = read(spark, folder, "documents")
+    files = tokenizer_file("byte_bpe_50k.json").read_text(), tokenizer_file("piece_bpe_32k.model").read_bytes()
+    return align_tokenizers(docs, *files, show=lambda groups: hashlib.sha256(groups.encode()).hexdigest()).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened coordinates of every vector, one row for each."""
+    found = whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"), n_components=4)
+    return found.select(
+        "vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c"),
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )

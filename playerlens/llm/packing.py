@@ -12,42 +12,57 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.llm.byte_pairs import byte_pairs
+from playerlens.llm.fragments import CHUNK_BYTES, runs
 from playerlens.llm.tables import written
 from playerlens.llm.words import slices
 
 CAPACITY = 1024
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-SLOT_SCHEMA = "length long, first_rank long, slots long, first_sequence long, offset long"
-RANK_GROUPS = 64
+PIECE_SCHEMA = "task int, number long, doc_id long, piece int, start long, length int, ids binary"
+SLOT_SCHEMA = "length int, first_rank long, slots long, first_sequence long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize each document, add ``end_id`` and cut what is longer than
     ``capacity`` into pieces of that length, of which the first may be shorter.
-    The ids of a piece are little-endian numbers of four bytes each."""
+    The ids of a piece are little-endian numbers of four bytes each.
+
+    ``number`` counts the pieces of each length within a task, from 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_pairs(tokenizer_json), end_id.to_bytes(4, "little")
+        encoder, task = byte_pairs(tokenizer_json), TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.ids(part["text"].to_pylist())):
-                    ids += end
-                    size = len(ids) // 4
-                    cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((doc_id, k, a, b - a, bytes(ids[4 * a : 4 * b])))
+            for part in slices(batch, limit=CHUNK_BYTES):
+                ids, tokens = encoder.ids(part["text"], end_id)
+                # Pieces of each text: the first takes what doesn't fill a piece.
+                n = -(-tokens // capacity)
+                text = np.repeat(np.arange(len(n)), n)
+                piece = runs(np.zeros_like(n), n)
+                begin = np.maximum(0, tokens[text] - (n[text] - piece) * capacity)
+                length = tokens[text] - (n[text] - piece - 1) * capacity - begin
+                order = np.argsort(length, kind="stable")
+                found, at, times = np.unique(length[order], return_index=True, return_counts=True)
+                number = np.empty(len(length), np.int64)
+                number[order] = np.arange(len(length)) - np.repeat(at - seen[found], times)
+                seen[found] += times
+                cuts = 4 * np.concatenate([[0], np.cumsum(length)])
                 yield pa.record_batch(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["doc_id", "piece", "start", "length", "ids"],
+                    [
+                        pa.array(np.full(len(length), task, np.int32)), pa.array(number), part["doc_id"].take(pa.array(text)),
+                        pa.array(piece.astype(np.int32)), pa.array(begin), pa.array(length.astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
+                    ],
+                    names=["task", "number", "doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECE_SCHEMA)
 
 
 def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -88,16 +103,16 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece its sequence and its offset there.
 
-    ``pieces`` has the columns of :func:`token_pieces`. Each length is ranked
-    in as many groups as there are shuffle partitions, and the counts of the
-    groups before give the start, so no task ranks a whole common length."""
+    ``pieces`` is a written table with the columns of :func:`token_pieces`. A
+    piece's rank among those of its length is its number within its task plus
+    the pieces of that length in the tasks before, so no piece is sorted or
+    moved to be ranked. The counts of the tasks are a small table, whose size
+    tells Spark whether it can be sent to the pieces."""
     spark = pieces.sparkSession
-    n_groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
-    groups = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
-    counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group")) - F.col("_n")
-    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", F.crc32("ids"))) - 1
+    groups = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
+    groups = written(groups.withColumn("before", before), "packing-counts")
+    counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = (
         spark.createDataFrame(best_fit(counts, capacity), SLOT_SCHEMA)
         .groupBy("length")
@@ -105,14 +120,13 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     slot = F.element_at(F.filter("_slots", lambda s: s["first_rank"] <= F.col("_rank")), -1)
     return (
-        pieces.withColumn("_own", own)
-        .join(groups.select("length", "_group", before.alias("_before")), ["length", "_group"])
-        .withColumn("_rank", F.col("_before") + F.col("_own"))
+        pieces.join(groups.select("task", "length", "before"), ["task", "length"])
+        .withColumn("_rank", F.col("before") + F.col("number"))
         # At most a few slots for each of ``capacity`` lengths, whatever the input.
         .join(F.broadcast(slots), "length")
         .withColumn("_slot", slot)
         .select(
-            "doc_id", "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"),
+            "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", F.crc32("ids").alias("ids_crc32"),
             (F.col("_slot.first_sequence") + F.col("_rank") - F.col("_slot.first_rank")).alias("sequence_id"),
             F.col("_slot.offset").alias("offset"),
         )

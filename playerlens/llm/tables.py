@@ -16,5 +16,5 @@ def written(df: DataFrame, job: str) -> DataFrame:
     it back: later steps survive lost executors without computing it again."""
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
