@@ -6,10 +6,11 @@ import hashlib
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlens.llm.alignment import align_tokenizers
+from playerlens.llm.licences import scan_licences
 from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.near_copies import near_copies
 from playerlens.llm.neighbours import nearest
@@ -102,6 +103,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document, where they are, and those recognised by
+    their notices."""
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    found = scan_licences(read(spark, folder, "documents")).withColumn("_named", F.filter("licences", lambda x: x["named"]))
+    places = F.transform("_named", lambda x: x["word"])
+    return found.select(
+        "doc_id", "n_words", F.size("_named").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(F.col("_named")).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licences", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers fit together in every document, and how
     common the links are in the whole corpus; groups of ids as a digest."""

@@ -15,7 +15,9 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from playerlens.llm.alignment import align_tokenizers
 from playerlens.llm.components import components
+from playerlens.llm.licences import NAMES, scan_licences
 from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.near_copies import near_copies
 from playerlens.llm.neighbours import nearest
@@ -26,6 +28,7 @@ from playerlens.llm.repeats import remove_repeats
 from playerlens.llm.sentencepieces import encoded_digests
 from playerlens.llm.token_counts import END, PieceCounter, token_counts
 from playerlens.llm.toxicity import score_toxicity, train_toxicity
+from playerlens.llm.whitening import whiten
 
 WORD = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, source string, score string, n_lines string, component_id string"
@@ -266,3 +269,84 @@ def test_repeats_equal_brute_force(docs, none, n):
         gone = {k + j for k in range(len(w) - n + 1) if first[tuple(w[k : k + n])] < i for j in range(n)}
         assert (got[i]["n_removed"], got[i]["text"]) == (len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
     assert remove_repeats(none, n).count() == 0
+
+
+def test_licence_names_equal_brute_force(spark, none):
+    r = random.Random(8)
+    parts = ("mit", "MIT", "license", "License,", "apache", "general", "public", "work", "licen\u212ae", "é", "-", "\n")
+    texts = [None, "", "--", "MIT-license", " ".join(["general public license"] * 500)]
+    texts += [" ".join(r.choices(parts, k=r.randint(1, 40))) for _ in range(60)]
+    got = by_id(scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("row", F.lit("x"))))
+    low = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
+    for i, t in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(low))
+        expect = [
+            (k, label) for k in range(len(words)) for label, phrase in NAMES if words[k:][: len(phrase.split())] == phrase.lower().split()
+        ]
+        assert (got[i]["n_words"], [(x["word"], x["label"]) for x in got[i]["licences"] if x["named"]]) == (len(words), sorted(expect))
+    assert scan_licences(none).count() == 0
+
+
+def test_licence_notices_may_be_reworded_outside_their_key_phrase(spark):
+    notice = "Permission is hereby given, free of charge, to any person obtaining a copy of this program and associated documentation files, to {} in the Software without restriction"
+    rows = [(1, "x " + notice.format("deal")), (2, notice.format("meddle")), (3, "deal in the software without restriction"), (4, "Licensed under CC BY-NC 4.0.")]
+    got = {i: [(x["word"], x["label"]) for x in r["licences"]] for i, r in by_id(scan_licences(spark.createDataFrame(rows, "doc_id long, text string"))).items()}
+    assert got == {1: [(1, "mit")], 2: [], 3: [], 4: [(0, "cc-by-nc")]}
+
+
+def test_alignment_equals_brute_force(docs, none):
+    a = Tokenizer.from_file(str(FILES / "byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    b = sentencepiece.SentencePieceProcessor(model_file=str(FILES / "piece_bpe_32k.model"))
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(x): x for x in shown} | {chr(256 + k): x for k, x in enumerate(x for x in range(256) if x not in shown)}
+    links, groups, sizes = {}, {}, {}
+    for i, t in TEXTS.items():
+        ids = a.encode(" " + (t or ""), add_special_tokens=False).ids if t else [], b.encode(t or "")
+        parts = [bytes(byte_of[c] for c in a.id_to_token(x)) for x in ids[0]], [
+            bytes([int(b.id_to_piece(x)[3:5], 16)]) if b.is_byte(x) else b.id_to_piece(x).replace("▁", " ").encode() for x in ids[1]
+        ]
+        links[i], groups[i], sizes[i] = [], [], (0, 0)
+        if not t or any(b"".join(p) != (" " + t).encode() for p in parts):
+            continue
+        ends = [np.cumsum([len(x) for x in p]).tolist() for p in parts]
+        sizes[i], start = (len(ids[0]), len(ids[1])), (0, 0)
+        for end in sorted(set(ends[0]) & set(ends[1])):
+            stop = ends[0].index(end) + 1, ends[1].index(end) + 1
+            left, right = (x[s:e] for x, s, e in zip(ids, start, stop))
+            groups[i].append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            links[i] += [(x, y) for x in left for y in right]
+            start = stop
+    n_docs = collections.Counter(x for found in links.values() for x in set(found))
+    most = collections.Counter()
+    for (x, _), n in n_docs.items():
+        most[x] = max(most[x], n)
+    files = (FILES / "byte_bpe_50k.json").read_text(), (FILES / "piece_bpe_32k.model").read_bytes()
+    got = by_id(align_tokenizers(docs, *files))
+    for i, found in links.items():
+        expect = (*sizes[i], len(groups[i]), len(found), sum(n_docs[x] == most[x[0]] for x in found), sum(n_docs[x] for x in found), ";".join(groups[i]))
+        assert tuple(got[i])[1:] == expect, TEXTS[i]
+    assert align_tokenizers(none, *files).count() == 0
+
+
+def test_whitened_vectors_are_uncorrelated(spark):
+    r = np.random.default_rng(6)
+    known = (r.normal(size=(300, 6)) @ r.normal(size=(6, 6))).astype("float32")
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(known)] + [(300 + i, known[0].tolist(), "x") for i in range(40)]
+    rows += [(400, None, "x"), (401, [None] * 6, "x"), (402, [float("inf")] * 6, "x"), (403, [], "x"), (404, [1.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, n string")
+    got = {x["vec_id"]: x for x in whiten(table).collect()}
+    x = np.floor(256 * known.astype(float)).astype(int)
+    values, directions = np.linalg.eigh(np.cov(x.T, bias=True))
+    expect = (x - x.mean(0)) @ directions[:, ::-1] / np.sqrt(values[::-1])
+    assert set(got) == set(range(340)) and got[0]["n"] == 300
+    found = np.array([got[i]["whitened"] for i in range(300)])
+    assert np.allclose(np.abs(found), np.abs(expect), atol=1e-6)
+    assert np.allclose(np.cov(found.T, bias=True), np.eye(6), atol=1e-9) and got[0]["identity_error"] < 1e-9
+    assert np.allclose(got[0]["explained"], values[::-1] / values.sum())
+    total = x.sum(0).tolist()
+    for i in range(340):
+        mine = x[i if i < 300 else 0].tolist()
+        assert got[i]["deviation"] == sum((300 * a - b) ** 2 for a, b in zip(mine, total))
+    assert whiten(table.where("vec_id > 399 and vec_id < 403")).count() == 0
+    assert whiten(table.where("vec_id > 299 and vec_id < 400")).first()["whitened"] == []
