@@ -30,6 +30,7 @@ from playerlens.llm.tables import written
 from playerlens.llm.words import slices
 
 SPACE = "▁"
+WORDS_AT_ONCE = 30_000
 CHUNK_SCHEMA = (
     "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, words binary, "
     "links binary, a array<int>, b array<int>, n_docs array<int>"
@@ -86,7 +87,20 @@ class Aligner:
         self.size_b = np.array([len(t) for t in self.bytes_b], np.int64)
 
     def align(self, words: list[str]) -> Aligned:
-        """Align words, each read with a space before it."""
+        """Align words, each read with a space before it, some at a time: lists
+        and dictionaries take many times the memory of what is returned."""
+        found = [self._align(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        pairs, pair = np.unique(np.concatenate([f.pairs for f in found]), return_inverse=True)
+        moved = np.split(pair, np.cumsum([len(f.pairs) for f in found])[:-1])
+        links = np.cumsum([0, *(len(f.pair) for f in found)])
+        return Aligned(
+            *(np.concatenate([getattr(f, name) for f in found]) for name in ("whole", "n_a", "n_b", "n_groups")),
+            [g for f in found for g in f.groups],
+            np.concatenate([*(f.first[:-1] + n for f, n in zip(found, links)), links[-1:]]),
+            np.concatenate([m[f.pair] for m, f in zip(moved, found)]), np.concatenate([f.times for f in found]), pairs,
+        )
+
+    def _align(self, words: list[str]) -> Aligned:
         # A space alone is a token too, though the library drops it.
         found = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
         table = self.bytes_b
@@ -126,13 +140,18 @@ def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
 
 
 def _documents_with(words: np.ndarray, first: np.ndarray, found: Aligned) -> np.ndarray:
-    """In how many texts each pair of ids is linked."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    once = np.unique(text << 32 | words)
-    text, words = once >> 32, once & 0xFFFFFFFF
-    n = np.diff(found.first)[words]
-    once = np.unique(np.repeat(text, n) << 32 | found.pair[runs(found.first[words], n)])
-    return np.bincount(once & 0xFFFFFFFF, minlength=len(found.pairs))
+    """In how many texts each pair of ids is linked, some texts at a time."""
+    n_docs = np.zeros(len(found.pairs), np.int64)
+    at = 0
+    while at < len(first) - 1:
+        to = max(at + 1, int(np.searchsorted(first, first[at] + 4 * WORDS_AT_ONCE, "right")) - 1)
+        once = np.unique(np.repeat(np.arange(to - at), np.diff(first[at : to + 1])) << 32 | words[first[at] : first[to]])
+        text, of = once >> 32, once & 0xFFFFFFFF
+        n = np.diff(found.first)[of]
+        once = np.unique(np.repeat(text, n) << 32 | found.pair[runs(found.first[of], n)])
+        n_docs += np.bincount(once & 0xFFFFFFFF, minlength=len(n_docs))
+        at = to
+    return n_docs
 
 
 def aligned_chunks(docs: DataFrame, tokenizer_json: str, model: bytes, show: Callable[[str], str] = str) -> DataFrame:
