@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,8 +77,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key() -> str:
-    """The key of surrogates. Set the variable to a secret for real data."""
-    return os.environ.get(SURROGATE_KEY_VARIABLE, "unset")
+    """The key of surrogates: that of the variable, which keeps them the same from
+    run to run, or a new one for this run alone."""
+    return os.environ.get(SURROGATE_KEY_VARIABLE) or secrets.token_hex(16)
 
 
 def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,13 +149,26 @@ def search_sorted(table: pa.Table, dimension: int, k: int, reach: int) -> Iterat
         for a, b in np.unique(np.column_stack([low, high]), axis=0):
             same = np.flatnonzero((low == a) & (high == b))
             for at in np.array_split(same, max(1, len(same) * (b - a) // 4_000_000)):
-                near = asked[at] @ known[a:b].T
-                top = np.argpartition(-near, k - 1, axis=1)[:, :k] if b - a > k else np.tile(np.arange(b - a), (len(at), 1))
-                scores = (known[a + top] * asked[at][:, None, :]).sum(2)
-                yield pa.record_batch(
-                    [pa.array(np.repeat(asked_ids[at], top.shape[1])), pa.array(known_ids[a + top].ravel()), pa.array(scores.ravel())],
-                    names=["query", "id", "score"],
-                )
+                row, found, scores = best_of(known[a:b], known_ids[a:b], asked[at], k)
+                yield pa.record_batch([pa.array(asked_ids[at][row]), pa.array(known_ids[a + found]), pa.array(scores)], names=["query", "id", "score"])
+
+
+def best_of(known: np.ndarray, ids: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k vectors with the largest product for each row of ``asked``, ties to
+    the smaller id: row, place in ``known`` and score."""
+    near = asked @ known.T
+    if len(known) > k:
+        # Products of matrices are rounded in another order than single ones.
+        least = np.partition(near, -k, axis=1)[:, -k]
+        row, found = np.nonzero(near >= (least - 1e-9 * np.abs(near).max(axis=1))[:, None])
+    else:
+        row, found = np.indices(near.shape).reshape(2, -1)
+    parts = range(0, len(row), 100_000)
+    scores = np.concatenate([np.zeros(0), *((known[found[i : i + 100_000]] * asked[row[i : i + 100_000]]).sum(1) for i in parts)])
+    order = np.lexsort((ids[found], -scores, row))
+    row, found, scores = row[order], found[order], scores[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], found[first], scores[first]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, trees: int = TREES, reach: int = REACH) -> DataFrame:
@@ -188,8 +201,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
 
     n = groups.count()
     size = forest_size(groups, n, longest, k, recall, trees, reach)
-    # Without a forest each "tree" is a share of the vectors, searched whole.
-    trees, reach = size or (-(-n // (PART * reach)), n)
+    # Without a forest each "tree" is a share of the vectors with a block of the
+    # queries, searched whole.
+    shares = -(-n // (PART * reach))
+    blocks = 1 if size else -(-groups.where("query").count() // (PART * reach)) or 1
+    trees, reach = size or (shares * blocks, n)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +215,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
                 kept = batch.select(["id", "vector"]).take(pa.array(rows))
                 for tree in range(trees):
                     string = strings(values[rows], longest, query, tree) if size else np.zeros(len(rows), np.int64)
-                    here = pa.array(np.flatnonzero(rows % trees == tree) if not (size or query) else np.arange(len(rows)))
+                    parts, part = (1, 0) if size else (blocks, tree % blocks) if query else (shares, tree // blocks)
+                    here = pa.array(np.flatnonzero(rows % parts == part))
                     yield pa.record_batch(
                         [pa.array(np.full(len(here), tree, np.int32)), pa.array(string).take(here), pa.array(np.full(len(here), query)), *kept.take(here).columns],
                         names=["tree", "string", "query", "id", "vector"],

@@ -27,6 +27,7 @@ from playerlens.llm.words import Words, mix, slices, words
 
 SHORTEST = 8
 BUCKET_BYTES = 12_000_000
+SLICE_BYTES = 2_000_000
 ASKED = "bucket long, known boolean, docs binary, windows binary"
 FOUND = "part long, docs binary, windows binary"
 
@@ -141,7 +142,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for part in slices(rows):
+            for part in slices(rows, limit=SLICE_BYTES):
                 w, ids = words(part["text"]), part["doc_id"].to_numpy()
                 short = Windows(w, ids, lengths[0])
                 at = np.arange(len(short.hashes))
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
         def run(texts: pa.Table, found: pa.Table) -> pa.Table:
             repeated, out = survivors(found, level - 1), []
             for rows in texts.to_batches():
-                for part in slices(rows):
+                for part in slices(rows, limit=SLICE_BYTES):
                     w, ids = words(part["text"]), part["doc_id"].to_numpy()
                     short, long = (Windows(w, ids, lengths[k]) for k in (level - 1, level))
                     stored = short.hashes >> np.uint64(32) if level == 1 else short.hashes
@@ -180,7 +181,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         repeated, out = survivors(found, len(lengths) - 1), []
         for rows in texts.to_batches():
-            for part in slices(rows):
+            for part in slices(rows, limit=SLICE_BYTES):
                 w, ids = words(part["text"]), part["doc_id"].fill_null(-1).to_numpy()
                 long = Windows(w, ids, min_words)
                 hit = np.flatnonzero(np.isin(key(long.docs, long.hashes), repeated))

@@ -22,7 +22,7 @@ from playerlens.llm.lines import drop_common_lines
 from playerlens.llm.near_copies import near_copies
 from playerlens.llm.neighbours import nearest
 from playerlens.llm.packing import best_fit, pack_documents
-from playerlens.llm.private_data import replace_private_data
+from playerlens.llm.private_data import FIRST_NAMES, replace_private_data
 from playerlens.llm.quality import MEASURES, judged_by_host
 from playerlens.llm.repeats import remove_repeats
 from playerlens.llm.sentencepieces import encoded_digests
@@ -202,6 +202,18 @@ def test_nearest_vectors(spark):
         assert found == np.lexsort((np.arange(460), -np.round(scores, 9)))[:5].tolist()
 
 
+def test_ties_go_to_smaller_ids(spark):
+    """Binary vectors have many equal products."""
+    known = np.random.default_rng(9).integers(0, 2, (256, 8))
+    known[:, 0] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(known.astype(float))], "vec_id long, embedding array<double>")
+    got = collections.defaultdict(list)
+    for x in nearest(table, F.col("vec_id") % 20 == 0, k=20).orderBy("query_id", "rank").collect():
+        got[x["query_id"]].append(x["vec_id"])
+    for q in range(0, 256, 20):
+        assert got[q] == [i for i in np.lexsort((np.arange(256), -(known @ known[q]))).tolist() if i != q][:20]
+
+
 @pytest.mark.parametrize("longest", [1, 100])
 def test_search_grows_until_it_finds_enough(spark, longest):
     """One much longer vector makes all others look alike to a forest."""
@@ -235,6 +247,29 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert re.fullmatch(r"Mrs\. [A-Z][a-z]+ [А-Я][а-я]+ met Mr [A-Z][a-z]+ [A-Z][a-z]+", got[3]) and "Smith" not in got[3]
 
 
+def test_surrogates_of_names_and_odd_entities(spark):
+    # Invented people and numbers, none of them real.
+    rows = [
+        (1, "Ms Priya Patel met Mr Jean Dupont. Priya Patel left; Jean Duponts stayed. Dr John Smith"),
+        (2, "Mr John Smith came. John Smith left."),
+        (3, "a@b" + ".c" * 50_000),
+        (4, "06 12 34 56 78, 0171 2345678, 078-05-1120, DE44 5001 0517 5407 3249 31, 2001:db8:0:0:8:800:200c:417a"),
+        (5, "on 2024-01-01, 10-12-2024, 1.5 or 0.25 of 12 34"),
+    ]
+    table = spark.createDataFrame([(*r, "x", "y") for r in [*rows, rows[0]]], "doc_id long, text string, kind string, key string")
+    found = replace_private_data(table, "key")
+    assert found.count() == 6 and replace_private_data(table.where("doc_id > 9"), "key").count() == 0
+    got = {i: r["text"] for i, r in by_id(found).items()}
+    women, men = ("|".join(FIRST_NAMES[i]) for i in (1, 0))
+    priya = re.match(rf"Ms ((?:{women}) [A-Z][a-z]{{4}}) met Mr (?:{men}) [A-Z][a-z]{{5}}\. \1 left; Jean Duponts stayed\. Dr ", got[1])
+    assert priya and "Smith" not in got[1]
+    john = re.fullmatch(r"Mr (\w+ \w+) came\. (\w+ \w+) left\.", got[2])
+    assert john[1] == john[2] == got[1].split("Dr ")[1] != "John Smith"
+    assert "@" in got[3] and not got[3].startswith("a@b.c")
+    assert re.sub("[0-9]", "0", re.sub("[a-f]", "a", got[4]))[:39] == "00 00 00 00 00, 0000 0000000, 000-00-00"
+    assert not any(x in got[4] for _, t in rows[3:4] for x in t.split(", ")) and got[5] == rows[4][1]
+
+
 def test_piece_counts_equal_greedy_matching(docs, none):
     r = random.Random(3)
 
