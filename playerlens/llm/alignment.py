@@ -13,6 +13,7 @@ joined is the distinct pairs of a chunk, not the links of every document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playerlens.llm.byte_pairs import BytePairs
-from playerlens.llm.fragments import CHUNK_BYTES, numbered, runs, sums
+from playerlens.llm.fragments import numbered, runs, sums
 from playerlens.llm.tables import written
 from playerlens.llm.words import slices
 
 SPACE = "▁"
 WORDS_AT_ONCE = 30_000
+CHUNK_BYTES = 4_000_000
 CHUNK_SCHEMA = (
     "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, words binary, "
     "links binary, a array<int>, b array<int>, n_docs array<int>"
@@ -183,7 +185,8 @@ def aligned_chunks(docs: DataFrame, tokenizer_json: str, model: bytes, show: Cal
                     ],
                     names=NAMES,
                 )
-                links = np.concatenate([[len(distinct)], found.first, found.pair, found.times]).astype("<i8").tobytes()
+                links = np.concatenate([[len(distinct)], found.first, found.pair, found.times]).astype("<i8")
+                links = zlib.compress(links.tobytes(), 1)
                 pairs = (found.pairs >> 32, found.pairs & 0xFFFFFFFF, _documents_with(words, first, found))
                 yield pa.record_batch(
                     [
@@ -193,6 +196,8 @@ def aligned_chunks(docs: DataFrame, tokenizer_json: str, model: bytes, show: Cal
                     names=NAMES,
                 )
                 chunk += 1
+                # Workers stay while the JVM goes on with the written chunks.
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, CHUNK_SCHEMA)
 
@@ -214,7 +219,7 @@ def _with_counts(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
     """Documents of one chunk with the counts of their links."""
     is_doc = chunk["links"].is_null()
     docs = chunk.filter(is_doc)
-    data = np.frombuffer(chunk["links"].drop_null()[0].as_py(), "<i8")
+    data = np.frombuffer(zlib.decompress(chunk["links"].drop_null()[0].as_py()), "<i8")
     n_words = data[0]
     first, (pair, times) = data[1 : n_words + 2], np.split(data[n_words + 2 :], 2)
     place = pairs["place"].to_numpy()
