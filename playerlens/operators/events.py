@@ -1,8 +1,8 @@
 """Landing the event feed: validation, quarantine and upsert by event_id.
 
 The clean event table is Parquet partitioned by the UTC day of ``event_ts``.
-An upsert reads only the ids and days of the table to find earlier versions,
-then only the day partitions that hold the incoming event ids or those
+An upsert finds earlier versions through an index of ids
+(:mod:`playerlens.operators.event_index`), then reads only the day partitions that hold the incoming event ids or those
 versions, picks one winner per event id, and replaces those partitions. The
 new content of these days is first staged beside the table, together with the
 versions it replaces, so an upsert that fails at any point is finished by the
@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
 from playerlens.operators.partitions import mark_applied, replace_parts, stage, staged_rows, table_exists
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # Order of the tie-break after ingest_ts, as the feed's owners define it.
 TIE_BREAK = ("amount", "win", "type", "channel", "gameid", "detail")
-DAY_COL = "event_day"
 
 
 def _reason() -> Column:
@@ -95,11 +95,12 @@ def upsert_events(
     if table_exists(spark, table_path):
         current = _current(spark, table_path)
         ids = new.select("event_id")
-        # Finding the earlier versions reads only (event_id, day) of the
-        # table; the day list is bounded by the calendar, so it is brought to
-        # the driver and turned into a literal filter that prunes the scan to
-        # those day partitions for the full rows.
-        earlier_days = current.select("event_id", DAY_COL).join(ids, "event_id", "left_semi").select(DAY_COL)
+        if not table_exists(spark, index_path(table_path)):
+            add_to_index(current, table_path)
+        # The day list is bounded by the calendar, so it is brought to the
+        # driver and turned into a literal filter that prunes the scan to those
+        # day partitions for the full rows.
+        earlier_days = indexed_places(ids, table_path).select(DAY_COL)
         days = _days(with_event_day(new).select(DAY_COL).union(earlier_days))
         affected = current.where(F.col(DAY_COL).isin(days))
         old = affected.join(ids, "event_id", "left_semi").select(*current.columns)
@@ -120,6 +121,9 @@ def _finish_upsert(spark: SparkSession, table_path: str, refresh) -> None:
     rows = staged_rows(spark, table_path)
     if rows is None:
         return
+    # Before the table changes: an id may be indexed too early, never too late.
+    places = rows.where(F.col(ROLE) == NEW).join(rows.where(F.col(ROLE) == OLD), ["event_id", DAY_COL], "left_anti")
+    add_to_index(places, table_path)
     replace_parts(rows.where(F.col(ROLE) != OLD).drop(ROLE), table_path, DAY_COL, _days(rows))
     if refresh:
         refresh(rows)

@@ -16,11 +16,12 @@ from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.operators.prepare import play_gaps, seniority_by_day
 from playerlens.operators.rollup import daily_helpers
 from playerlens.operators.snapshot import build_snapshot
-from playerlens.plans import dated_profiles, models, reports
+from playerlens.plans import dated_profiles, models, money_trails, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.plans.profile import player_profile
+from playerlens.plans.published import PublishedProfiles
 from playerlens.session import run_folder
-from playerlens.operators.events import read_clean
+from playerlens.operators.events import latest_per_event, read_clean, split_valid
 from playerlens.operators.partitions import write_parts
 from playerlens.plans.event_jobs import (
     actions_from_events,
@@ -170,19 +171,38 @@ def month_end_profiles(spark, folder) -> DataFrame:
 
 def nightly_profile_refresh(spark, folder, out: "str | None" = None) -> DataFrame:
     """Bring both deliveries of the feed into the clean events and action facts
-    below ``out``, then publish the snapshot and the profile of the reporting
-    day, and return the profile.
+    below ``out``. After each, publish the snapshot and the profile of the
+    reporting day, computing only the players that the delivery changed, and
+    return the profile.
 
     A run that failed or is repeated may be started again with the same
-    ``out``. Each run publishes into a folder of its own, so readers never see
-    half a table."""
+    ``out``."""
     base = out or run_folder(spark, "nightly")
-    facts = f"{base}/daily_action"
+    facts, published = f"{base}/daily_action", PublishedProfiles(spark, f"{base}/published")
     for name in ("action_events", "action_events_late"):
         delivery = read_events(spark, table_path(folder, name))
-        merge_late_events(spark, delivery, f"{base}/clean_events", f"{base}/quarantine", facts, name)
-    actions = read_actions_table(spark, facts)
-    published = run_folder(spark, "published")
-    build_snapshot(actions, AS_OF).write.parquet(f"{published}/player_profile")
-    dated_profiles.profile_as_of(actions, AS_OF).write.parquet(f"{published}/profile")
-    return spark.read.parquet(f"{published}/profile")
+        merge_late_events(
+            spark, delivery, f"{base}/clean_events", f"{base}/quarantine", facts, name, also=published.record
+        )
+        published.publish(read_actions_table(spark, facts), AS_OF)
+    return published.profile()
+
+
+def _clean_events(spark, folder) -> DataFrame:
+    """The latest valid version of every event of the feed."""
+    return latest_per_event(split_valid(read_events(spark, table_path(folder, "action_events")))[0])
+
+
+def deposit_turnover(spark, folder) -> DataFrame:
+    """Play after each deposit until the player's next one."""
+    return money_trails.deposit_turnover(_clean_events(spark, folder))
+
+
+def bonus_response(spark, folder) -> DataFrame:
+    """Stakes and revenue in the week after each bonus beside the week before."""
+    return money_trails.bonus_response(_clean_events(spark, folder))
+
+
+def rapid_cashouts(spark, folder) -> DataFrame:
+    """Deposits followed by play and a withdrawal within a week."""
+    return money_trails.rapid_cashouts(_clean_events(spark, folder))

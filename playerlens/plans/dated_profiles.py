@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import is_play, to_date_lit
+from playerlens.operators.events import DAY_COL, with_event_day
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 MONEY = "decimal(28,2)"
@@ -83,11 +84,31 @@ def month_end_profiles(
 def profile_as_of(actions: DataFrame, as_of: str | dt.date, semantics: Semantics = DEFAULT) -> DataFrame:
     """One row per player with any action up to ``as_of``, with the mean number
     of days between play days (NULL for fewer than two)."""
+    return profile_of_days(_player_days(actions.where(F.col("day") <= to_date_lit(as_of)), semantics), as_of)
+
+
+def profile_of_days(days: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The same from player-days up to ``as_of``."""
     until = to_date_lit(as_of)
-    days = _player_days(actions.where(F.col("day") <= until), semantics)
     kpis = days.groupBy(*KEY).agg(
         *[c.alias(name) for name, c in _kpis(until).items()], F.min(F.when(F.col("play"), F.col("day"))).alias("_first")
     )
     # The gaps between consecutive play days add up to the time from first to last.
     gap = F.when(F.col("nday_hist") > 1, F.datediff("maxdate", "_first") / (F.col("nday_hist") - 1))
     return kpis.withColumn("d2Play_hist", gap).select(*[c for c in kpis.columns if c not in ("maxdate", "_first")], "d2Play_hist", "maxdate")
+
+
+def event_days(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
+    """Player-days of clean events, without seniority: it depends on all days of
+    a player, see :func:`with_seniority`."""
+    rows = with_event_day(clean).select(
+        *KEY, F.col(DAY_COL).alias("day"), "type", F.col("amount").alias("magnvalconv"), F.col("win").alias("magnwinconv"),
+        F.lit(None).cast("int").alias("playerseniority"),
+    )
+    return _player_days(rows, semantics).drop("seniority")
+
+
+def with_seniority(days: DataFrame) -> DataFrame:
+    """Add the days since the player's first day to play days."""
+    first = F.min("day").over(Window.partitionBy(*KEY))
+    return days.withColumn("seniority", F.when(F.col("play"), F.datediff("day", first)))

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,7 @@ def merge_late_events(
     facts_path: str,
     batch: str,
     semantics: Semantics = DEFAULT,
+    also: "Callable[[DataFrame], None] | None" = None,
 ) -> None:
     """Apply a delivery of late or corrected events to the action facts.
 
@@ -93,11 +96,14 @@ def merge_late_events(
     correction takes an event from, is re-derived from the clean table (a late
     early event shifts seniority and the next gaps), the re-derived rows are
     compared with the stored ones, and only the day partitions where a row
-    changes are rewritten.
+    changes are rewritten. ``also`` refreshes further tables from the same
+    staged rows, see :func:`upsert_events`.
     """
 
     def refresh(rows: DataFrame) -> None:
         _refresh_facts(spark, rows, clean_path, facts_path, semantics)
+        if also:
+            also(rows)
 
     ingest(spark, delivery, clean_path, quarantine_path, batch, refresh)
 
