@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlens.operators.cohorts import Cohort
+from playerlens.operators.details import field_report, with_fields
 from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.operators.prepare import play_gaps, seniority_by_day
+from playerlens.operators.recent import distinct_in_last
 from playerlens.operators.rollup import daily_helpers
 from playerlens.operators.snapshot import build_snapshot
-from playerlens.plans import dated_profiles, models, money_trails, reports
+from playerlens.plans import cubes, dated_profiles, models, money_trails, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.plans.profile import player_profile
 from playerlens.plans.published import PublishedProfiles
@@ -206,3 +208,31 @@ def bonus_response(spark, folder) -> DataFrame:
 def rapid_cashouts(spark, folder) -> DataFrame:
     """Deposits followed by play and a withdrawal within a week."""
     return money_trails.rapid_cashouts(_clean_events(spark, folder))
+
+
+def revenue_cube(spark, folder) -> DataFrame:
+    """Revenue and active players by brand, product, channel and week, with every subtotal."""
+    return cubes.revenue_cube(_t(spark, folder).actions)
+
+
+def brand_active_players(spark, folder, out: "str | None" = None) -> DataFrame:
+    """Write a summary of the players per brand and day, and answer daily, weekly
+    and monthly active players from these summaries alone."""
+    path = out or f"{run_folder(spark, 'player_summaries')}/daily_players"
+    cubes.daily_player_summaries(_t(spark, folder).actions).write.mode("overwrite").parquet(path)
+    return cubes.active_players(spark.read.parquet(path))
+
+
+def ts_breadth_recent(spark, folder) -> DataFrame:
+    """Distinct games and products of the last 30 days per player and active day."""
+    return distinct_in_last(_t(spark, folder).actions, {"ngame_d30": "objgameid", "nprod_d30": "objprod"})
+
+
+def event_detail_fields(spark, folder, out: "str | None" = None) -> DataFrame:
+    """Write the feed with its detail as typed fields, set faulty details aside,
+    and report which fields there are."""
+    base = out or run_folder(spark, "details")
+    good, bad = with_fields(read_events(spark, table_path(folder, "action_events")))
+    good.write.mode("overwrite").parquet(f"{base}/events")
+    bad.write.mode("overwrite").parquet(f"{base}/faulty")
+    return field_report(spark.read.parquet(f"{base}/events"))
