@@ -11,6 +11,8 @@ schema. Each micro-batch, in ``foreachBatch``:
    * ``player_day``: per player and UTC day totals (amount, win, events, and
      play-only amount, win and events), rewritten for the touched days;
    * ``brand_day``: per brand and UTC day play revenue, for the touched days;
+   * ``day_sessions``: play sessions within each UTC day, for the touched days;
+     reading them joins those that go on past midnight;
    * ``players``: lifetime play wager, play days and last play day,
      recomputed from ``player_day`` for the touched buckets of players.
 
@@ -27,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +46,9 @@ from playerlens.plans.event_jobs import ingest
 from playerlens.semantics import DEFAULT, KEY, Semantics
 from playerlens.sources.events import read_events_stream
 
+#: Longest pause within a play session.
+SESSION_GAP = "INTERVAL 30 MINUTES"
+
 
 @dataclass(frozen=True)
 class FeedTables:
@@ -72,6 +77,10 @@ class FeedTables:
     def brand_day(self) -> str:
         return f"{self.base}/brand_day"
 
+    @property
+    def day_sessions(self) -> str:
+        return f"{self.base}/day_sessions"
+
     @property
     def players(self) -> str:
         return f"{self.base}/players"
@@ -116,6 +125,29 @@ def brand_day_totals(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFr
     )
 
 
+def _joined_sessions(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Join sessions, or single events, of a player while each begins at most
+    :data:`SESSION_GAP` after the end of the one before."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("session_start") <= before + F.expr(SESSION_GAP), 0).otherwise(1)
+    numbered = parts.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_events").alias("n_events"),
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("wagered", "won")],
+    ).drop("_session")
+
+
+def day_sessions(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
+    """Play sessions of each player within each UTC day."""
+    play = with_event_day(clean).where(is_play("type", semantics))
+    events = play.groupBy(*KEY, F.col(DAY_COL).alias("day"), F.col("event_ts").alias("session_start")).agg(
+        F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("n_events"),
+        *[F.sum(F.coalesce(a, F.lit(0))).cast("decimal(28,2)").alias(b) for a, b in (("amount", "wagered"), ("win", "won"))],
+    )
+    return _joined_sessions(events, (*KEY, "day"))
+
+
 def player_running_kpis(player_day: DataFrame) -> DataFrame:
     """Per player: lifetime play wager, play days and last play day."""
     played = F.col("play_events") > 0
@@ -138,6 +170,7 @@ def _refresh(spark: SparkSession, tables: FeedTables, rows: DataFrame, semantics
     clean = rows.where(F.col(ROLE) != OLD)
     replace_parts(player_day_totals(clean, semantics), tables.player_day, "day", days)
     replace_parts(brand_day_totals(clean, semantics), tables.brand_day, "day", days)
+    replace_parts(day_sessions(clean, semantics), tables.day_sessions, "day", days)
     bucket = _bucket(tables.buckets)
     touched = [r[0] for r in rows.where(F.col(ROLE) != KEPT).select(bucket).distinct().collect()]
     player_day = _filled(spark.read.parquet(tables.player_day), "playerid").where(bucket.isin(touched))
@@ -193,6 +226,13 @@ def read_players(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return rows.select(*KEY, "wagConv_hist", "nday_hist", "maxdate")
 
 
+def read_play_sessions(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Play sessions, also past midnight. Only sessions of a day meet here, so a
+    player has few rows, however many events."""
+    rows = _filled(spark.read.parquet(tables.day_sessions), "playerid")
+    return _joined_sessions(rows, KEY).select(*KEY, "session_start", "session_end", "n_events", "wagered", "won")
+
+
 def read_play_days(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Play revenue per player and day beside that of the player's brand."""
     player = _filled(spark.read.parquet(tables.player_day), "playerid").where("play_events > 0")

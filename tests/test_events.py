@@ -20,6 +20,7 @@ from playerlens.streaming.feed import (
     player_running_kpis,
     process_batch,
     read_brand_day,
+    read_play_sessions,
     read_player_day,
     read_players,
     start_feed_stream,
@@ -132,6 +133,26 @@ def test_late_merge_follows_events_to_other_days_and_players(spark, folder):
         assert_equal_rows(read_actions_table(spark, facts), actions_from_events(full))
 
 
+def test_corrections_join_and_split_play_sessions(spark, folder):
+    tables = FeedTables(f"{folder}/tables", buckets=3)
+
+    def at(eid, day, hour, minute, ingest_day=9, **other):
+        row = list(ev(eid, day, ingest_day, **other))
+        row[1] = dt.datetime(2025, 3, day, hour, minute)
+        return tuple(row)
+
+    def sessions():
+        return [(r["session_start"].strftime("%d %H:%M"), r["session_end"].strftime("%d %H:%M"), r["n_events"]) for r in read_play_sessions(spark, tables).orderBy("session_start").collect()]
+
+    # One session goes on past midnight; a deposit ends none.
+    first = [at(1, 1, 23, 50), at(2, 2, 0, 20), at(3, 2, 0, 51), at(4, 2, 0, 30, typ="DEPOSIT"), at(5, 5, 10, 0), at(6, 5, 10, 50)]
+    process_batch(spark, tables, frame(spark, first), 0)
+    assert sessions() == [("01 23:50", "02 00:20", 2), ("02 00:51", "02 00:51", 1), ("05 10:00", "05 10:00", 1), ("05 10:50", "05 10:50", 1)]
+    # A late event joins two sessions; a correction takes the middle out of one.
+    process_batch(spark, tables, frame(spark, [at(7, 5, 10, 25, 10), at(2, 7, 0, 20, 10)]), 1)
+    assert sessions() == [("01 23:50", "01 23:50", 1), ("02 00:51", "02 00:51", 1), ("05 10:00", "05 10:50", 3), ("07 00:20", "07 00:20", 1)]
+
+
 @pytest.mark.parametrize("step", ["clean_events", "player_day", "brand_day", "players", "none"])
 def test_feed_tables_follow_corrections_also_after_a_failure(spark, folder, step, monkeypatch):
     """A batch that fails while a table is written is finished by its replay."""
