@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
-from playerlens.operators.partitions import mark_applied, replace_parts, stage, staged_rows, table_exists
+from playerlens.operators.partitions import mark_applied, replace_parts, stage, staged_rows, table_exists, write_parts
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # Order of the tie-break after ingest_ts, as the feed's owners define it.
@@ -111,6 +111,11 @@ def upsert_events(
             .unionByName(winners.withColumn(ROLE, F.lit(NEW)))
             .unionByName(old.withColumn(ROLE, F.lit(OLD)))
         )
+    elif refresh is None:
+        # Nothing to lose and nothing to refresh: if this write fails, landing the
+        # delivery again completes it. The index is built when first needed.
+        write_parts(with_event_day(new), table_path, DAY_COL)
+        return
     else:
         rows = with_event_day(new).withColumn(ROLE, F.lit(NEW))
     stage(rows, table_path)

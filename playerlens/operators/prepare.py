@@ -1,10 +1,9 @@
 """Derived action columns: seniority and days between plays.
 
-Both are computed from small, de-duplicated tables (player-days, player-game
-days, player-type days) with windows ordered by day, then joined back to the
-rows on keys that include the day. A hot player is therefore spread over its
-days in every exchange, and each window partition holds at most one row per
-calendar day.
+Both are computed from the distinct (player, day, game, game type) of the rows,
+with windows ordered by day, then joined back to the rows on keys that include
+the day. A hot player's rows are therefore spread over its days, and only its
+distinct combinations meet in one task.
 """
 
 from __future__ import annotations
@@ -20,12 +19,6 @@ GAP_KEY = (*KEY, "day", "objgameid", "gametype")
 GAPS = ("playerd2play", "playerd2playgame", "playerd2playgametype")
 
 
-def _prev_day(keys, day: str = "day") -> Column:
-    """Latest strictly earlier day within ``keys`` (rows are unique per day)."""
-    w = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return F.max(F.col(day)).over(w)
-
-
 def seniority_by_day(actions: DataFrame) -> DataFrame:
     """One row per player and day with any row: days since the player's first
     day of any type (``seniority``) beside the delivered maximum."""
@@ -47,39 +40,23 @@ def play_gaps(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     ``playerd2playgame`` / ``playerd2playgametype``: the same within the row's
     game / game type, NULL when that value is NULL.
     """
-    play = actions.where(is_play("type", semantics))
-    return _gaps_of(play.select(*GAP_KEY).distinct(), play)
-
-
-def _gaps_of(tuples: DataFrame, play: DataFrame) -> DataFrame:
-    """Add the gaps between play days to distinct rows of :data:`GAP_KEY`."""
-    player_days = play.select(*KEY, "day").distinct().withColumn("_prev", _prev_day(KEY))
-    game_days = (
-        play.where(F.col("objgameid").isNotNull())
-        .select(*KEY, "objgameid", "day")
-        .distinct()
-        .withColumn("_prev_game", _prev_day([*KEY, "objgameid"]))
-    )
-    type_days = (
-        play.where(F.col("gametype").isNotNull())
-        .select(*KEY, "gametype", "day")
-        .distinct()
-        .withColumn("_prev_type", _prev_day([*KEY, "gametype"]))
-    )
-    out = (
-        tuples.join(player_days, [*KEY, "day"], "left")
-        .join(game_days, [*KEY, "objgameid", "day"], "left")
-        .join(type_days, [*KEY, "gametype", "day"], "left")
-    )
-    return out.select(
-        *KEY,
-        "day",
-        "objgameid",
-        "gametype",
-        F.datediff("day", "_prev").cast("int").alias("playerd2play"),
-        F.datediff("day", "_prev_game").cast("int").alias("playerd2playgame"),
-        F.datediff("day", "_prev_type").cast("int").alias("playerd2playgametype"),
-    )
+    play = actions.where(is_play("type", semantics)).select(*GAP_KEY).distinct()
+    return _with_gaps(play.withColumn("_play", F.lit(True))).drop("_play")
+
+
+def _with_gaps(tuples: DataFrame) -> DataFrame:
+    """Add the gaps to distinct rows of :data:`GAP_KEY`, counted from the latest
+    earlier day that is marked as ``_play``.
+
+    All windows divide the players, so the rows are shuffled once; a player has
+    at most one of them for each day, game and game type."""
+
+    def gap(*within: str) -> Column:
+        earlier = Window.partitionBy(*KEY, *within).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+        days = F.datediff("day", F.max(F.when(F.col("_play"), F.col("day"))).over(earlier)).cast("int")
+        return F.when(F.col(within[0]).isNotNull(), days) if within else days
+
+    return tuples.withColumns(dict(zip(GAPS, (gap(), gap("objgameid"), gap("gametype")))))
 
 
 def derive_action_columns(rows: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
@@ -92,9 +69,9 @@ def derive_action_columns(rows: DataFrame, semantics: Semantics = DEFAULT) -> Da
     """
     play = is_play("type", semantics)
     # One narrow lookup, so the full rows are shuffled once.
-    seniority = rows.select(*KEY, "day").distinct()
-    seniority = seniority.withColumn("playerseniority", F.datediff("day", F.min("day").over(Window.partitionBy(*KEY))).cast("int"))
-    lookup = _gaps_of(rows.select(*GAP_KEY).distinct(), rows.where(play)).join(seniority, [*KEY, "day"])
+    tuples = rows.groupBy(*GAP_KEY).agg(F.max(F.coalesce(play, F.lit(False))).alias("_play"))
+    seniority = F.datediff("day", F.min("day").over(Window.partitionBy(*KEY))).cast("int")
+    lookup = _with_gaps(tuples).withColumn("playerseniority", seniority)
     found = lookup.select(*[F.col(c).alias(f"_{c}") for c in GAP_KEY], "playerseniority", *GAPS)
     same = [F.col(c) == F.col(f"_{c}") for c in (*KEY, "day")]
     same += [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("objgameid", "gametype")]
