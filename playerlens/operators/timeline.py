@@ -24,16 +24,17 @@ def in_parts(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(PART, F.date_trunc("hour", time))
 
 
-def running_sums(rows: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def running_sums(rows: DataFrame, order: Sequence[str], values: Sequence[str], keys: Sequence[str] = KEY) -> DataFrame:
     """Replace each of ``values`` by its sum over the row and all earlier ones
-    of the player, NULL counting as 0. ``rows`` come from :func:`in_parts`."""
-    here = Window.partitionBy(*KEY, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*KEY).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    of the player, NULL counting as 0. ``rows`` come from :func:`in_parts`, or
+    have other ``keys`` and a column :data:`PART` that cuts up their order."""
+    here = Window.partitionBy(*keys, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0)
-    parts = rows.groupBy(*KEY, PART).agg(*[F.sum(v).alias(f"_{v}") for v in values])
-    parts = parts.select(*KEY, PART, *[F.coalesce(F.sum(f"_{v}").over(before), zero).alias(f"_{v}") for v in values])
+    parts = rows.groupBy(*keys, PART).agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    parts = parts.select(*keys, PART, *[F.coalesce(F.sum(f"_{v}").over(before), zero).alias(f"_{v}") for v in values])
     sums = {v: F.coalesce(F.sum(v).over(here), zero) + F.col(f"_{v}") for v in values}
-    return rows.join(parts, [*KEY, PART]).withColumns(sums).drop(*[f"_{v}" for v in values])
+    return rows.join(parts, [*keys, PART]).withColumns(sums).drop(*[f"_{v}" for v in values])
 
 
 def carried(rows: DataFrame, order: Sequence[str], value: Column, name: str, backwards: bool = False) -> DataFrame:

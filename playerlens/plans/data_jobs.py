@@ -18,7 +18,7 @@ from playerlens.operators.prepare import play_gaps, seniority_by_day
 from playerlens.operators.recent import distinct_in_last
 from playerlens.operators.rollup import daily_helpers
 from playerlens.operators.snapshot import build_snapshot
-from playerlens.plans import cubes, dated_profiles, models, money_trails, reports
+from playerlens.plans import changes, cubes, dated_profiles, models, money_trails, reports
 from playerlens.plans.kpi_jobs import AS_OF, CHURN_CUTOFF
 from playerlens.plans.profile import player_profile
 from playerlens.plans.published import PublishedProfiles
@@ -236,3 +236,15 @@ def event_detail_fields(spark, folder, out: "str | None" = None) -> DataFrame:
     good.write.mode("overwrite").parquet(f"{base}/events")
     bad.write.mode("overwrite").parquet(f"{base}/faulty")
     return field_report(spark.read.parquet(f"{base}/events"))
+
+
+def revenue_restatement(spark, folder) -> DataFrame:
+    """Brand-day revenue before and after the late delivery, with each change explained."""
+    before, later = (split_valid(read_events(spark, table_path(folder, t)))[0] for t in ("action_events", "action_events_late"))
+    return changes.revenue_restatement(before, later)
+
+
+def kpi_drift_report(spark, folder) -> DataFrame:
+    """How far each profile KPI has moved since the month before."""
+    kpis = ("wagConv_hist", "winConv_hist", "wagConv_d07", "wagConv_d30", "nday_hist", "retRatio_hist")
+    return changes.kpi_drift(month_end_profiles(spark, folder), kpis, MONTH_ENDS)

@@ -9,9 +9,6 @@ from table_compare import assert_same_rows, data_dir, duck
 from playerlens.plans import data_jobs, kpi_jobs
 from playerlens.plans.reference_sql import reference_sql, reference_sql_names
 
-SLOW = {"ingest_action_events", "build_daily_action", "dedupe_daily_action", "snapshot_build"}
-
-
 def job(name):
     return getattr(kpi_jobs, name, None) or getattr(data_jobs, name)
 
@@ -19,8 +16,6 @@ def job(name):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, name, folder):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("covered at sf0.01")
     path = data_dir(folder)
     sql = reference_sql(name)
     ordered = re.search(r"^ORDER BY", sql, re.M) is not None
