@@ -1,7 +1,8 @@
 """Removal of lines that many documents share, with levelled sorted runs.
 
 The store keeps, for each line key, in how many documents it was seen, as runs
-sorted by key. Every batch adds one run; when a level has ``FANOUT`` runs they
+sorted by key. Every batch is anti-joined with the keys that the runs show to be
+frequent and adds the others as one run; when a level has ``FANOUT`` runs they
 are merged into one of the next level, so a key is rewritten only a few times
 however many batches arrive. To clean documents, their lines are merge-joined
 with the runs' frequent keys.
@@ -9,6 +10,7 @@ with the runs' frequent keys.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from xxhash import xxh3_128_digest
 
 from playerlens.llm.tables import written
+from playerlens.operators.partitions import table_exists
 from playerlens.session import run_folder
 
 FANOUT = 4
@@ -48,16 +51,22 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """Levels of sorted runs below one folder."""
+    """Levels of sorted runs below one folder. A store that is there already is
+    opened again. Keys count as frequent from ``min_docs`` documents on."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, min_docs: int):
+        self.spark, self.folder, self.min_docs = spark, folder, min_docs
         self.levels: list[list[str]] = []
         self._made = 0
+        if table_exists(spark, f"{folder}/lists"):
+            lists = spark.read.parquet(f"{folder}/lists")
+            last = lists.orderBy(F.desc("made")).first()
+            self._made, self.levels = last["made"], [list(x) for x in last["levels"]]
 
     def _write(self, counts: DataFrame, level: int) -> None:
         self._made += 1
-        path = f"{self.folder}/level-{level}-run-{self._made}"
+        # Runs of an addition that failed aren't listed and may be in the way.
+        path = f"{self.folder}/level-{level}-run-{self._made}-{uuid.uuid4().hex[:8]}"
         counts.sortWithinPartitions("key").write.parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])
@@ -71,15 +80,21 @@ class LineRuns:
         return runs.groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch of (doc_id, key) of documents that aren't in the store."""
+        """Add a batch of (doc_id, key) of documents that aren't in the store.
+        Keys that the runs already show to be frequent are left out: they stay
+        frequent, and boilerplate is neither counted nor stored again."""
+        if self.levels:
+            keys = keys.join(self.frequent(), "key", "left_anti")
         self._write(keys.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs")), 0)
+        listed = self.spark.createDataFrame([(self._made, self.levels)], "made int, levels array<array<string>>")
+        listed.coalesce(1).write.mode("append").parquet(f"{self.folder}/lists")
 
-    def frequent(self, min_docs: int) -> DataFrame:
+    def frequent(self) -> DataFrame:
         """Keys seen in at least ``min_docs`` documents over all runs."""
         paths = [p for level in self.levels for p in level]
         if not paths:
             return self.spark.createDataFrame([], "key binary")
-        return self._read(paths).where(F.col("n_docs") >= min_docs).select("key")
+        return self._read(paths).where(F.col("n_docs") >= self.min_docs).select("key")
 
 
 def batches_by_id(keys: DataFrame, n: int) -> list[DataFrame]:
@@ -102,10 +117,10 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = FANOUT
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
     keys = written(line_keys(docs), "line-keys")
-    runs = LineRuns(spark, run_folder(spark, "line-runs"))
+    runs = LineRuns(spark, run_folder(spark, "line-runs"), min_docs)
     for batch in batches_by_id(keys, batches):
         runs.add(batch)
-    common = keys.join(runs.frequent(min_docs), "key").groupBy("doc_id").agg(F.collect_set("key").alias("_common"))
+    common = keys.join(runs.frequent(), "key").groupBy("doc_id").agg(F.collect_set("key").alias("_common"))
     names = [*docs.columns, "n_lines", "n_dropped"]
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,11 +79,13 @@ def ask(windows: np.ndarray, docs: np.ndarray, buckets: int, earlier: bool, shor
     bucket = (mix(windows) % np.uint64(buckets)).astype(np.int64)
     # Within a bucket of bounded size, half a hash is enough to pass over most.
     stored = (windows >> np.uint64(32)).astype(np.uint32) if short else windows
-    for known, rows in ((False, np.flatnonzero(new)), (True, np.flatnonzero(several))):
-        rows = rows[np.lexsort((docs[rows], bucket[rows]))]
-        cuts = np.flatnonzero(np.diff(bucket[rows], prepend=-1))
+    # What is known needs no comparing: it goes to a group of its documents' part,
+    # not to the bucket, which a very common window would fill.
+    for known, rows, group in ((False, np.flatnonzero(new), bucket), (True, np.flatnonzero(several), buckets + part_of(docs, buckets))):
+        rows = rows[np.lexsort((docs[rows], group[rows]))]
+        cuts = np.flatnonzero(np.diff(group[rows], prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(rows)]):
-            yield int(bucket[rows[a]]), known, docs[rows[a:b]].tobytes(), stored[rows[a:b]].tobytes()
+            yield int(group[rows[a]]), known, docs[rows[a:b]].tobytes(), stored[rows[a:b]].tobytes()
 
 
 def batch(rows: list[tuple], *types: pa.DataType, names: list[str]) -> pa.RecordBatch:

@@ -43,7 +43,9 @@ class MergeEncoder:
             raise ValueError("pieces must not continue past a space")
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.unknown = lib.unk_id()
-        self.lossy: dict[str, str] = {}  # decoded text of words that don't come back whole
+        # What each id stands for, and the words that don't come back whole.
+        self.spelled = [bytes([int(lib.id_to_piece(i)[3:-1], 16)]) if lib.is_byte(i) else lib.id_to_piece(i).encode() for i in ids]
+        self.lossy: dict[str, str] = {}
         # Symbols: the pieces under their ids, then the remaining characters.
         self.pieces = len(ids)
         by_score = sorted({lib.get_score(i) for i in plain.values()}, reverse=True)
@@ -148,6 +150,12 @@ class MergeEncoder:
             out[i] = self.merge_long(symbols[start[i] : start[i] + size[i]].tolist())
         return [self.ids(w) if w and max(w) >= self.pieces else w for w in out]
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of one word's ids; the library says how unknown ones read."""
+        if self.unknown in ids:
+            return self.library.decode(ids)
+        return b"".join([self.spelled[i] for i in ids]).decode(errors="replace")
+
     def checked(self, words: list[str]) -> list[str]:
         """Ids of each word, joined by commas. One word in ``CHECKED`` is also
         encoded by the library, all in one text, as no merge crosses the space
@@ -159,8 +167,8 @@ class MergeEncoder:
             for i in alone:
                 own[i] = self.library.encode(words[i][1:])
         for w, ids in zip(words, own):
-            if self.unknown in ids:
-                self.lossy[w] = self.library.decode(ids)
+            if (text := self.decode(ids)) != w:
+                self.lossy[w] = text
         return [",".join(map(str, ids)) for ids in own]
 
 
@@ -180,8 +188,8 @@ def _memo(model: bytes) -> tuple[MergeEncoder, Memo]:
 
 def encode_texts(texts: list[str | None], model: bytes) -> Iterator[tuple[str, str]]:
     """For each text, its ids (decimal, joined by commas) and the text decoded
-    from them. Every piece stands for its own characters, so a word without
-    unknown characters decodes to itself."""
+    from them. Ids are decoded once per distinct word; those that give the word
+    itself back, as nearly all do, aren't kept a second time."""
     encoder, memo = _memo(model)
     split = [split_words(t) for t in encoder.library.normalize([t or "" for t in texts])]
     memo.learn(split)

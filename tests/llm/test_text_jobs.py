@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from playerlens.llm.alignment import align_tokenizers
 from playerlens.llm.components import components
 from playerlens.llm.licences import NAMES, scan_licences
-from playerlens.llm.lines import drop_common_lines
+from playerlens.llm.lines import LineRuns, drop_common_lines
 from playerlens.llm.near_copies import near_copies
 from playerlens.llm.neighbours import nearest
 from playerlens.llm.packing import best_fit, pack_documents
@@ -174,6 +174,17 @@ def test_common_lines_go_everywhere(docs, none):
     assert drop_common_lines(none).count() == 0
 
 
+def test_line_runs_can_be_opened_again(spark, tmp_path):
+    batch = lambda first: spark.createDataFrame([(i, k) for i in range(first, first + 3) for k in (b"all", str(i % 5).encode())], "doc_id long, key binary")
+    for first in range(0, 18, 3):
+        LineRuns(spark, str(tmp_path), 4).add(batch(first))
+    runs = LineRuns(spark, str(tmp_path), 4)
+    assert [len(level) for level in runs.levels] == [2, 1]
+    assert {bytes(r["key"]) for r in runs.frequent().collect()} == {b"all", b"0", b"1", b"2"}
+    # Once frequent, a line isn't counted again.
+    assert {bytes(r["key"]): r["n_docs"] for r in runs._read([p for x in runs.levels for p in x]).collect()}[b"all"] == 6
+
+
 def test_toxicity_on_held_out_rows(spark, docs, none):
     r = random.Random(1)
     say = lambda bad: " ".join([*r.choices([f"w{i}" for i in range(300)], k=40), *(["awful"] * bad)])
