@@ -11,7 +11,6 @@ from playerlens.functions.columns import (
     gap_horizon,
     is_mobile,
     is_play,
-    money_sum_if,
     ratio,
     to_date_lit,
 )
@@ -23,7 +22,6 @@ __all__ = [
     "gap_horizon",
     "is_mobile",
     "is_play",
-    "money_sum_if",
     "ratio",
     "to_date_lit",
 ]

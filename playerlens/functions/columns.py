@@ -71,14 +71,6 @@ def calendar_window(n: int, as_of, day: "str | Column" = "day") -> Column:
     return (d > F.date_sub(last, n)) & (d <= last)
 
 
-def money_sum_if(x: "str | Column", cond: "Column | None" = None) -> Column:
-    """Sum of x over rows meeting cond, NULL read as 0, 0 when nothing matches."""
-    v = F.coalesce(_col(x), F.lit(0))
-    if cond is None:
-        return F.sum(v)
-    return F.sum(F.when(cond, v).otherwise(F.lit(0)))
-
-
 def ratio(a: Column, b: Column) -> Column:
     """a / b as double when b > 0, else 0."""
     bd = b.cast("double")

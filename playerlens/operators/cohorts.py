@@ -64,16 +64,3 @@ class Cohort:
         else:
             inside = F.max(F.when(self.in_range(day), F.lit(1)).otherwise(F.lit(0))).over(w) == 1
         return ~inside if self.inverse else inside
-
-
-def cohort_from_range(active_range, mode: str) -> "Cohort | None":
-    """Build a cohort from ``[start, end, keep]`` where ``'-1'`` opens a side and
-    keep ``'0'`` takes the complement."""
-    if active_range is None:
-        return None
-    lo, hi, keep = (list(active_range) + ["1", "1", "1"])[:3]
-    lo = None if str(lo) == "-1" else lo
-    hi = None if str(hi) == "-1" else hi
-    if lo is None and hi is None:
-        return None
-    return Cohort(lo, hi, mode, inverse=str(keep) == "0")

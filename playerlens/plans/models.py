@@ -170,14 +170,6 @@ def churn_model(actions: DataFrame, cutoff, semantics: Semantics = DEFAULT) -> D
     )
 
 
-def churn_auc(scored: DataFrame, holdout: bool = True) -> float:
-    """Area under the ROC curve of churn scores on the hold-out players."""
-    part = scored.where(F.col("holdout") == F.lit(holdout)).select(
-        F.col("churned").cast("double").alias("label"), F.col("churn_score").alias("rawPrediction")
-    )
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(part)
-
-
 # ---------------------------------------------------------------- revenue forecast
 
 FORECAST_FEATURES = (
