@@ -9,41 +9,42 @@ low for a link; what reaches the leaves is compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 FAN = 8
-PAIRS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 21
 
 
 class SignatureTree:
     """``ids``: items of all sets as numbers from 0, set after set; set i has
-    ``ids[first[i]:first[i + 1]]``, all different."""
+    ``ids[first[i]:first[i + 1]]``, all different and at least one."""
 
     def __init__(self, ids: np.ndarray, first: np.ndarray, percent: int):
-        self.ids, self.first, self.percent = ids, first, percent
+        self.percent = percent
         size = np.diff(first)
-        bits = 1 << int(np.clip(np.ceil(np.log2(max(1, np.median(size)) * 6)), 6, 14))
-        low = np.zeros(len(size), np.int64)
-        low[size > 0] = np.minimum.reduceat(ids, first[:-1][size > 0])
+        bits = 1 << int(np.clip(np.ceil(np.log2(np.median(size) * 6)), 6, 14))
         # Similar sizes, and within them sets with the same first item, lie together.
-        scale = np.log(100 / percent)
-        self.order = np.lexsort((low, (np.log(np.maximum(size, 1)) / scale).astype(int)))
+        low = np.minimum.reduceat(ids, first[:-1])
+        self.order = np.lexsort((low, (np.log(size) / np.log(101 / percent)).astype(int)))
+        self.size = size[self.order]
+        self.sets = [ids[first[i] : first[i + 1]].astype(np.int32) for i in self.order]
+        self.mine = np.zeros(int(ids.max()) + 1, bool)
         place = np.empty(len(size), np.int64)
         place[self.order] = np.arange(len(size))
         bit = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - int(np.log2(bits)))).astype(np.int64)
         table = np.zeros((len(size), bits), bool)
         table[np.repeat(place, size), bit] = True
         maps = np.packbits(table, axis=1).view(np.uint64)
-        size = size[self.order]
         # Items beyond the number of bits set share a bit with another one.
-        self.levels = [(maps, size, size, size - np.bitwise_count(maps).sum(1, dtype=np.int64))]
+        self.levels = [(maps, self.size, self.size, self.size - np.bitwise_count(maps).sum(1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
             maps, least, most, extra = self.levels[-1]
             at = np.arange(0, len(maps), FAN)
             self.levels.append(
                 (np.bitwise_or.reduceat(maps, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at), np.maximum.reduceat(extra, at))
             )
-        self.label = np.arange(len(size))
 
     def possible(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether any set of node a may be linked with any of node b."""
@@ -55,68 +56,39 @@ class SignatureTree:
         ok[at] = shared * (100 + self.percent) >= self.percent * (least[a[at]] + least[b[at]])
         return ok
 
-    def shared(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Exact number of items that set i shares with each of the others."""
-        mine = np.zeros(self.n_items, bool)
-        mine[self.ids[self.first[i] : self.first[i + 1]]] = True
-        parts = [self.ids[self.first[j] : self.first[j + 1]] for j in others]
-        starts = np.cumsum([0, *map(len, parts)])
-        counts = np.concatenate([[0], np.cumsum(mine[np.concatenate(parts)])])
-        return counts[starts[1:]] - counts[starts[:-1]]
-
-    def compare(self, a: int, others: np.ndarray) -> None:
-        """Link leaf a with those of the others that it matches exactly."""
-        others = others[self.label[others] != self.label[a]]
-        if not len(others):
-            return
-        i, j = self.order[a], self.order[others]
-        size = np.diff(self.first)
-        s = self.shared(i, j)
-        for k in np.unique(self.label[others[(s > 0) & (s * 100 >= self.percent * (size[i] + size[j] - s))]]):
-            self.label[self.label == max(k, self.label[a])] = min(k, self.label[a])
+    def linked(self, a: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other leaves that are linked with leaf a, by exact counts."""
+        self.mine[self.sets[a]] = True
+        found = self.mine[np.concatenate([self.sets[b] for b in others])]
+        self.mine[self.sets[a]] = False
+        size = self.size[others]
+        shared = np.add.reduceat(found, np.cumsum(size) - size, dtype=np.int64)
+        return others[shared * (100 + self.percent) >= self.percent * (size + self.size[a])]
 
-    def components(self) -> np.ndarray:
-        """For each set the number of its component, the sets being linked by
-        intersection >= percent/100 of union. Empty sets have no links."""
-        self.n_items = int(self.ids.max()) + 1 if len(self.ids) else 0
-        n = len(self.order)
-        filled = np.flatnonzero(self.levels[0][1] > 0)
-        if len(filled) > 1:
-            # Copies of one text mostly match any one of them: this joins them
-            # before the traversal, which passes over sets already connected.
-            self.compare(filled[0], filled[1:])
-            self.compare(filled[len(filled) // 2], filled)
-            self.walk(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))
-        out = np.empty(n, np.int64)
-        out[self.order] = self.label
-        return out
+    def links(self, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+        """Every wanted link once, as a set and some that it is linked with.
+        ``wanted`` tells which pairs count, looking at ``width`` words of each."""
+        root = np.zeros(1, np.int64)
+        yield from self._walk(len(self.levels) - 1, root, root, wanted, width)
 
-    def connected(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether all sets of both nodes are already in one component."""
-        low = high = self.label
-        for _ in range(level):
-            at = np.arange(0, len(low), FAN)
-            low, high = np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)
-        return (low[a] == high[b]) & (low[b] == high[a])
-
-    def walk(self, level: int, a: np.ndarray, b: np.ndarray) -> None:
+    def _walk(self, level, a, b, wanted, width):
         """Follow pairs of nodes (a <= b) down to the leaves, in bounded parts."""
-        step = max(1, PAIRS_AT_ONCE // (self.levels[0][0].shape[1] * (FAN * FAN if level else 1)))
+        step = max(1, WORDS_AT_ONCE // ((self.levels[0][0].shape[1] + width) * (FAN * FAN if level else 1)))
         for k in range(0, len(a), step):
             x, y = a[k : k + step], b[k : k + step]
-            keep = ~self.connected(level, x, y)
-            x, y = x[keep], y[keep]
             keep = self.possible(level, x, y)
             x, y = x[keep], y[keep]
             if level:
                 x = np.repeat(x, FAN * FAN) * FAN + np.tile(np.repeat(np.arange(FAN), FAN), len(x))
                 y = np.repeat(y, FAN * FAN) * FAN + np.tile(np.arange(FAN), len(y) * FAN)
-                n = len(self.levels[level - 1][0])
-                keep = (x <= y) & (y < n) if level > 1 else (x < y) & (y < n)
-                self.walk(level - 1, x[keep], y[keep])
+                keep = ((x <= y) if level > 1 else (x < y)) & (y < len(self.levels[level - 1][0]))
+                yield from self._walk(level - 1, x[keep], y[keep], wanted, width)
             elif len(x):
-                order = np.argsort(x, kind="stable")
-                x, y = x[order], y[order]
+                keep = (x < y) & wanted(self.order[x], self.order[y])
+                x, y = x[keep], y[keep]
+                by = np.argsort(x, kind="stable")
+                x, y = x[by], y[by]
                 cuts = np.flatnonzero(np.diff(x, prepend=-1))
                 for i, j in zip(cuts, [*cuts[1:], len(x)]):
-                    self.compare(x[i], y[i:j])
+                    if len(found := self.linked(x[i], y[i:j])):
+                        yield self.order[x[i]], self.order[found]

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from playerlens.llm import near_copies as near_copies_module
 from playerlens.llm.alignment import align_tokenizers
 from playerlens.llm.components import components
 from playerlens.llm.licences import NAMES, scan_licences
@@ -106,23 +107,47 @@ def test_best_fit_gives_each_rank_one_slot():
     assert len(room) <= 1.01 * sum(k * v for k, v in counts.items()) / 1024 + 1
 
 
-def test_near_copies_equal_all_pairs(docs, none):
+def all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int]]:
+    """Size of each set of 4-grams, smallest document reached, and links."""
     low = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     sets = {}
-    for i, t in TEXTS.items():
+    for i, t in texts.items():
         w = re.findall(WORD, (t or "").translate(low))
         sets[i] = {tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
-    least = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    least[a] = min(least[a], least[b])
-    got = near_copies(docs, n=4, percent=85)
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in by_id(got).items()} == {i: (len(s), least[i]) for i, s in sets.items()}
+    links = {a: [b for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])] for a in sets}
+    least, before = {i: i for i in sets}, None
+    while least != before:
+        before, least = least, {a: min([least[a], *(least[b] for b in links[a])]) for a in sets}
+    return {i: (len(s), least[i], max(0, len(links[i]) - 1)) for i, s in sets.items()}
+
+
+def classes(df):
+    return {i: (r["n_shingles"], r["component_id"], r["n_links"]) for i, r in by_id(df).items()}
+
+
+@pytest.mark.parametrize("task", [3_000_000, 4000])
+def test_near_copies_equal_all_pairs(docs, none, monkeypatch, task):
+    monkeypatch.setattr(near_copies_module, "TASK_WEIGHT", task)
+    assert classes(near_copies(docs, n=4, percent=85)) == all_pairs(TEXTS)
     assert near_copies(none).count() == 0
 
 
+def test_texts_that_share_a_part_are_not_all_compared(spark, monkeypatch):
+    """Half of each text is the same, which chains them into one cluster."""
+    r = random.Random(8)
+    say = lambda n: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(n))
+    part = say(60)
+    texts = {i: f"{part} {say(60)}" for i in range(300)}
+    texts |= {i + 300: f"{texts[i]} {say(3)}" for i in range(0, 300, 25)}
+    texts |= {i + 600: texts[i] for i in range(0, 300, 30)}
+    monkeypatch.setattr(near_copies_module, "TASK_WEIGHT", 40_000)
+    units = []
+    compare = near_copies_module.linked_sets
+    monkeypatch.setattr(near_copies_module, "linked_sets", lambda df, *rest: units.append(df) or compare(df, *rest))
+    assert classes(near_copies(spark.createDataFrame([*texts.items()], "doc_id long, text string"), n=4, percent=85)) == all_pairs(texts)
+    assert units[0].where("draws is not null").count() > 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (101, 100)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
