@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
-from playerlens.operators.partitions import mark_applied, replace_parts, stage, staged_rows, table_exists, write_parts
+from playerlens.operators.partitions import gathered, mark_applied, replace_parts, stage, staged_rows, table_exists, write_parts
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # Order of the tie-break after ingest_ts, as the feed's owners define it.
@@ -58,10 +58,14 @@ def latest_per_event(rows: DataFrame) -> DataFrame:
     exactly "sorts last, NULLs first"; it is a partial aggregate, so repeated
     deliveries collapse on the map side before the exchange.
     """
+    best = rows.groupBy("event_id").agg(F.max(_version()).alias("_w"))
+    return best.select("event_id", "_w.*").select(*EVENT_COLUMNS)
+
+
+def _version() -> Column:
+    """All columns but the id, in the order that decides between versions."""
     rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingest_ts", *TIE_BREAK)]
-    order = ["ingest_ts", *TIE_BREAK, *rest]
-    best = rows.groupBy("event_id").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
-    return best.select("event_id", *[F.col(f"_w.{c}").alias(c) for c in order]).select(*EVENT_COLUMNS)
+    return F.struct("ingest_ts", *TIE_BREAK, *rest)
 
 
 def with_event_day(df: DataFrame) -> DataFrame:
@@ -78,6 +82,19 @@ ROLE = "role"
 KEPT, NEW, OLD = "kept", "new", "old"
 
 
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored events, one row per id, and incoming versions as rows with a role.
+    Each side is shuffled once, however much of the table a delivery touches."""
+    new = incoming.groupBy("event_id").agg(F.max(_version()).alias("_new"))
+    both = stored.select("event_id", _version().alias("_stored")).join(new, "event_id", "full_outer")
+    role = F.when(F.col("_new").isNull(), KEPT).otherwise(NEW)
+    winner = F.struct(F.greatest("_stored", "_new").alias("_w"), role.alias(ROLE))
+    replaced = F.struct(F.col("_stored").alias("_w"), F.lit(OLD).alias(ROLE))
+    again = F.col("_stored").isNotNull() & F.col("_new").isNotNull()
+    rows = both.select("event_id", F.inline(F.when(again, F.array(winner, replaced)).otherwise(F.array(winner))))
+    return with_event_day(rows.select("event_id", "_w.*", ROLE)).select(*EVENT_COLUMNS, DAY_COL, ROLE)
+
+
 def upsert_events(
     spark: SparkSession,
     incoming: DataFrame,
@@ -91,34 +108,24 @@ def upsert_events(
     replaced (``role`` old). It may run again after a failure.
     """
     _finish_upsert(spark, table_path, refresh)
-    new = latest_per_event(incoming)
     if table_exists(spark, table_path):
         current = _current(spark, table_path)
-        ids = new.select("event_id")
         if not table_exists(spark, index_path(table_path)):
             add_to_index(current, table_path)
         # The day list is bounded by the calendar, so it is brought to the
         # driver and turned into a literal filter that prunes the scan to those
         # day partitions for the full rows.
-        earlier_days = indexed_places(ids, table_path).select(DAY_COL)
-        days = _days(with_event_day(new).select(DAY_COL).union(earlier_days))
-        affected = current.where(F.col(DAY_COL).isin(days))
-        old = affected.join(ids, "event_id", "left_semi").select(*current.columns)
-        kept = affected.join(ids, "event_id", "left_anti").select(*current.columns)
-        winners = with_event_day(latest_per_event(new.unionByName(old.select(*EVENT_COLUMNS))))
-        rows = (
-            kept.withColumn(ROLE, F.lit(KEPT))
-            .unionByName(winners.withColumn(ROLE, F.lit(NEW)))
-            .unionByName(old.withColumn(ROLE, F.lit(OLD)))
-        )
+        earlier_days = indexed_places(incoming.select("event_id"), table_path).select(DAY_COL)
+        days = _days(with_event_day(incoming).select(DAY_COL).union(earlier_days))
+        rows = _merged(current.where(F.col(DAY_COL).isin(days)), incoming)
     elif refresh is None:
         # Nothing to lose and nothing to refresh: if this write fails, landing the
         # delivery again completes it. The index is built when first needed.
-        write_parts(with_event_day(new), table_path, DAY_COL)
+        write_parts(gathered(with_event_day(latest_per_event(incoming)), DAY_COL), table_path, DAY_COL)
         return
     else:
-        rows = with_event_day(new).withColumn(ROLE, F.lit(NEW))
-    stage(rows, table_path)
+        rows = with_event_day(latest_per_event(incoming)).withColumn(ROLE, F.lit(NEW))
+    stage(rows, table_path, DAY_COL)
     _finish_upsert(spark, table_path, refresh)
 
 
@@ -129,7 +136,9 @@ def _finish_upsert(spark: SparkSession, table_path: str, refresh) -> None:
     # Before the table changes: an id may be indexed too early, never too late.
     places = rows.where(F.col(ROLE) == NEW).join(rows.where(F.col(ROLE) == OLD), ["event_id", DAY_COL], "left_anti")
     add_to_index(places, table_path)
-    replace_parts(rows.where(F.col(ROLE) != OLD).drop(ROLE), table_path, DAY_COL, _days(rows))
+    stays = F.col(ROLE) != OLD
+    emptied = [r[0] for r in rows.groupBy(DAY_COL).agg(F.max(stays).alias("_stays")).where("NOT _stays").collect()]
+    replace_parts(rows.where(stays).drop(ROLE), table_path, DAY_COL, emptied, staged=True)
     if refresh:
         refresh(rows)
     mark_applied(spark, table_path)

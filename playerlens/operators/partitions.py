@@ -32,39 +32,43 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
 
-def write_parts(df: DataFrame, path: str, part: str) -> None:
-    """Overwrite the partitions of ``part`` that ``df`` has rows for.
+def gathered(df: DataFrame, part: str) -> DataFrame:
+    """Shuffle rows by partition value, so each lands in few files instead of one
+    per task and value; with adaptive execution on, Spark splits a value that is
+    too large for one task and merges small ones."""
+    return df.hint("rebalance", part)
+
 
-    The ``rebalance`` hint shuffles rows by partition value, so each lands in
-    few files instead of one per task and value; with adaptive execution on,
-    Spark splits a value that is too large for one task and merges small ones.
-    """
+def write_parts(df: DataFrame, path: str, part: str) -> None:
+    """Overwrite the partitions of ``part`` that ``df`` has rows for. Rows of a
+    partition should lie together, staged that way or by :func:`gathered`."""
     (
-        df.hint("rebalance", part)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
         .parquet(path)
     )
 
 
-def replace_parts(df: DataFrame, path: str, part: str, values: list) -> None:
+def replace_parts(df: DataFrame, path: str, part: str, values: list, staged: bool = False) -> None:
     """Make ``df`` the whole content of the partitions in ``values``, also of
-    those it has no rows for."""
+    those it has no rows for. Rows read from :func:`staged_rows` lie together."""
     spark = df.sparkSession
     if values and table_exists(spark, path):
         blank = spark.createDataFrame([(v,) for v in values], df.select(part).schema)
         df = df.unionByName(blank, allowMissingColumns=True)
-    write_parts(df, path, part)
+    write_parts(df if staged else gathered(df, part), path, part)
 
 
 def _stage_path(path: str) -> str:
     return f"{path.rstrip('/')}_next"
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write the rows meant for the table at ``path`` beside it."""
-    df.write.mode("overwrite").parquet(_stage_path(path))
+def stage(df: DataFrame, path: str, part: str) -> DataFrame:
+    """Write the rows meant for the table at ``path`` beside it, those of a
+    partition together: this one shuffle serves the table and all that is
+    derived from its partitions."""
+    gathered(df, part).write.mode("overwrite").parquet(_stage_path(path))
     return df.sparkSession.read.parquet(_stage_path(path))
 
 

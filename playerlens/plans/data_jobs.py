@@ -24,7 +24,7 @@ from playerlens.plans.profile import player_profile
 from playerlens.plans.published import PublishedProfiles
 from playerlens.session import run_folder
 from playerlens.operators.events import latest_per_event, read_clean, split_valid
-from playerlens.operators.partitions import write_parts
+from playerlens.operators.partitions import gathered, write_parts
 from playerlens.plans.event_jobs import (
     actions_from_events,
     ingest_folder,
@@ -64,7 +64,7 @@ def dedupe_daily_action(spark, folder, out: "str | None" = None) -> DataFrame:
     actions = _t(spark, folder).actions
     dedup = distinct_with_copies(actions)
     path = out or f"{run_folder(spark, 'dedupe')}/daily_action"
-    write_parts(dedup, path, "day")
+    write_parts(gathered(dedup, "day"), path, "day")
     return spark.read.parquet(path).select(*actions.columns, "copies")
 
 

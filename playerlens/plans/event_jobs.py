@@ -26,6 +26,7 @@ from playerlens.operators.events import (
     with_event_day,
 )
 from playerlens.operators.partitions import (
+    gathered,
     mark_applied,
     stage,
     staged_rows,
@@ -73,7 +74,7 @@ def actions_from_events(clean: DataFrame, semantics: Semantics = DEFAULT) -> Dat
 
 
 def write_actions(actions: DataFrame, path: str) -> None:
-    write_parts(actions, path, "day")
+    write_parts(gathered(actions, "day"), path, "day")
 
 
 def read_actions_table(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +96,8 @@ def merge_late_events(
     The events are landed first. Every player they touch, also one that a
     correction takes an event from, is re-derived from the clean table (a late
     early event shifts seniority and the next gaps), the re-derived rows are
-    compared with the stored ones, and only the day partitions where a row
-    changes are rewritten. ``also`` refreshes further tables from the same
+    compared with the stored ones day by day, and only the day partitions where a
+    row changes are rewritten. ``also`` refreshes further tables from the same
     staged rows, see :func:`upsert_events`.
     """
 
@@ -113,7 +114,7 @@ def _refresh_facts(
 ) -> None:
     clean = read_clean(spark, clean_path)
     if not table_exists(spark, facts_path):
-        stage(actions_from_events(clean, semantics), facts_path)
+        stage(actions_from_events(clean, semantics), facts_path, "day")
         _finish_facts(spark, facts_path)
         return
     _finish_facts(spark, facts_path)
@@ -129,7 +130,7 @@ def _refresh_facts(
     keep = facts.where(F.col("day").isin(days)).join(touched, list(KEY), "left_anti")
     blank = spark.createDataFrame([(d,) for d in days], fresh.select("day").schema)
     result = keep.unionByName(fresh.where(F.col("day").isin(days))).unionByName(blank, allowMissingColumns=True)
-    stage(result, facts_path)
+    stage(result, facts_path, "day")
     _finish_facts(spark, facts_path)
 
 

@@ -12,7 +12,7 @@ from table_compare import data_dir
 from playerlens.operators.events import latest_per_event, read_clean, split_valid
 from playerlens.plans.event_jobs import actions_from_events, ingest, merge_late_events, read_actions_table, write_actions
 from playerlens.sources.events import EVENTS_SCHEMA, read_events
-from playerlens.operators import partitions
+from playerlens.operators import events, partitions
 from playerlens.streaming.feed import (
     FeedTables,
     brand_day_totals,
@@ -206,3 +206,19 @@ def test_stream_over_real_feed_matches_batch_ingest(spark, folder):
     batch = latest_per_event(split_valid(feed)[0])
     streamed = read_clean(spark, tables.clean)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_upsert_shuffles_stored_events_once(spark, capsys):
+    # Made-up versions: event 2 is corrected, an older version of event 3 comes
+    # again, event 4 stays as it was and event 8 is new.
+    stored = latest_per_event(split_valid(frame(spark, FIRST))[0])
+    late = [ev(2, 2, 9, amount="50.00"), ev(3, 3, 3, amount="7.00"), ev(8, 1, 9, amount=None)]
+    rows = events._merged(stored, frame(spark, late))
+    got = sorted((r.event_id, r.role, r.amount) for r in rows.where("event_id > 1 AND amount IS NOT NULL").collect())
+    assert got == [
+        (2, "new", Decimal("50.00")), (2, "old", Decimal("5.00")),
+        (3, "new", Decimal("8.00")), (3, "old", Decimal("8.00")), (4, "kept", Decimal("10.00")),
+    ]
+    assert [r.role for r in rows.where("event_id = 8").collect()] == ["new"]
+    rows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
