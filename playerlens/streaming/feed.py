@@ -140,8 +140,11 @@ def _joined_sessions(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def day_sessions(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     """Play sessions of each player within each UTC day."""
-    play = with_event_day(clean).where(is_play("type", semantics))
-    events = play.groupBy(*KEY, F.col(DAY_COL).alias("day"), F.col("event_ts").alias("session_start")).agg(
+    play = with_event_day(clean).where(is_play("type", semantics)).select(
+        *KEY, F.col(DAY_COL).alias("day"), "event_ts", "amount", "win"
+    )
+    # Events of a player's day meet once, for the sums and for the order.
+    events = play.repartition(*KEY, "day").groupBy(*KEY, "day", F.col("event_ts").alias("session_start")).agg(
         F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("n_events"),
         *[F.sum(F.coalesce(a, F.lit(0))).cast("decimal(28,2)").alias(b) for a, b in (("amount", "wagered"), ("win", "won"))],
     )

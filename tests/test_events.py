@@ -16,6 +16,7 @@ from playerlens.operators import events, partitions
 from playerlens.streaming.feed import (
     FeedTables,
     brand_day_totals,
+    day_sessions,
     player_day_totals,
     player_running_kpis,
     process_batch,
@@ -222,3 +223,8 @@ def test_upsert_shuffles_stored_events_once(spark, capsys):
     assert [r.role for r in rows.where("event_id = 8").collect()] == ["new"]
     rows.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_events_of_a_players_day_meet_once_for_sessions(spark, capsys):
+    day_sessions(frame(spark, FIRST)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
