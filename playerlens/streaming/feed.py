@@ -109,11 +109,15 @@ def player_day_totals(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataF
 
 def brand_day_totals(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     """Per brand and UTC day with play: active players, wagered, won, revenue."""
-    play = with_event_day(clean).where(is_play("type", semantics))
-    agg = play.groupBy("clientid", F.col(DAY_COL).alias("day")).agg(
-        F.count_distinct("playerid", "customerid").alias("active_players"),
-        F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("decimal(28,2)").alias("wagered"),
-        F.sum(F.coalesce(F.col("win"), F.lit(0))).cast("decimal(28,2)").alias("won"),
+    return brand_days(player_day_totals(clean, semantics))
+
+
+def brand_days(player_day: DataFrame) -> DataFrame:
+    """:func:`brand_day_totals` from the totals per player and day."""
+    agg = player_day.where("play_events > 0").groupBy("clientid", "day").agg(
+        F.count("customerid").alias("active_players"),
+        F.sum("play_amount").cast("decimal(28,2)").alias("wagered"),
+        F.sum("play_win").cast("decimal(28,2)").alias("won"),
     )
     return agg.select(
         "clientid",
@@ -172,12 +176,12 @@ def _refresh(spark: SparkSession, tables: FeedTables, rows: DataFrame, semantics
         return
     clean = rows.where(F.col(ROLE) != OLD)
     replace_parts(player_day_totals(clean, semantics), tables.player_day, "day", days)
-    replace_parts(brand_day_totals(clean, semantics), tables.brand_day, "day", days)
+    player_day = _filled(spark.read.parquet(tables.player_day), "playerid")
+    replace_parts(brand_days(player_day.where(F.col("day").isin(days))), tables.brand_day, "day", days)
     replace_parts(day_sessions(clean, semantics), tables.day_sessions, "day", days)
     bucket = _bucket(tables.buckets)
     touched = [r[0] for r in rows.where(F.col(ROLE) != KEPT).select(bucket).distinct().collect()]
-    player_day = _filled(spark.read.parquet(tables.player_day), "playerid").where(bucket.isin(touched))
-    players = player_running_kpis(player_day).withColumn("bucket", bucket)
+    players = player_running_kpis(player_day.where(bucket.isin(touched))).withColumn("bucket", bucket)
     replace_parts(players, tables.players, "bucket", touched)
 
 

@@ -16,6 +16,7 @@ from playerlens.operators import events, partitions
 from playerlens.streaming.feed import (
     FeedTables,
     brand_day_totals,
+    brand_days,
     day_sessions,
     player_day_totals,
     player_running_kpis,
@@ -225,6 +226,13 @@ def test_upsert_shuffles_stored_events_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_brand_days_follow_from_player_days(spark):
+    clean = latest_per_event(split_valid(frame(spark, FIRST + SECOND))[0])
+    got = brand_days(player_day_totals(clean)).where("day = '2025-03-01'").collect()
+    assert [(r.clientid, r.active_players, r.wagered, r.won, r.ggr) for r in got] == [
+        (101, 2, Decimal("20.00"), Decimal("2.00"), Decimal("18.00"))]
+
+
 def test_events_of_a_players_day_meet_once_for_sessions(spark, capsys):
     day_sessions(frame(spark, FIRST)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
