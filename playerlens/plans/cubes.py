@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import is_play, to_date_lit
+from playerlens.operators.spread import spread
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 MONEY = "decimal(28,2)"
@@ -23,22 +24,26 @@ def revenue_cube(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFram
 
     Actions are first summed per player and finest combination. These rows are
     dealt out by player, so that a player meets all of its rows of a subtotal in
-    one task and is counted there without another shuffle of players."""
+    one task and is counted there without another shuffle of players. Each becomes
+    one row per subset, so a task gets few of them and needn't spill."""
     dims = {
         "clientid": F.col("clientid"), "product": F.col("objprod"), "channel": F.col("wherechannel"),
         "week": F.trunc("day", "week"),
     }
     flags = [f"all_{n}" for n in ("clients", "products", "channels", "weeks")]
-    player = F.struct(*KEY).alias("player")
+    player = F.struct(*KEY)
     amounts = [F.sum(F.coalesce(c, F.lit(0))).cast(MONEY).alias(n) for c, n in ((F.col("magnvalconv"), "wagered"), (F.col("magnwinconv"), "won"))]
-    finest = actions.where(is_play("type", semantics)).groupBy(player, *[c.alias(n) for n, c in dims.items()]).agg(*amounts)
+    play = actions.where(is_play("type", semantics)).select(
+        player.alias("player"), *[c.alias(n) for n, c in dims.items()], "magnvalconv", "magnwinconv"
+    )
+    finest = spread(play, "player", *dims).groupBy("player", *dims).agg(*amounts)
 
     def subset(left_out: tuple[bool, ...]) -> Column:
         kept = [F.when(F.lit(not out), F.col(n)).alias(n) for n, out in zip(dims, left_out)]
         return F.struct(*kept, *[F.lit(out).alias(f) for f, out in zip(flags, left_out)])
 
     subsets = F.inline(F.array(*[subset(s) for s in product((False, True), repeat=len(dims))]))
-    rows = finest.repartition("player").select("player", "wagered", "won", subsets)
+    rows = spread(finest, "player", weight=len(dims)).select("player", "wagered", "won", subsets)
     per_player = rows.groupBy("player", *dims, *flags).agg(F.sum("wagered").alias("wagered"), F.sum("won").alias("won"))
     totals = per_player.groupBy(*dims, *flags).agg(
         F.count(F.lit(1)).alias("active_players"), F.sum("wagered").cast(MONEY).alias("wagered"), F.sum("won").cast(MONEY).alias("won")
