@@ -35,7 +35,7 @@ from playerlens.operators.partitions import (
 )
 from playerlens.operators.prepare import derive_action_columns
 from playerlens.semantics import DEFAULT, KEY, Semantics
-from playerlens.session import run_folder, shared_dir
+from playerlens.session import run_folder
 from playerlens.sources.events import read_events
 
 ACTION_COLUMNS = (
@@ -118,12 +118,13 @@ def _refresh_facts(
         _finish_facts(spark, facts_path)
         return
     _finish_facts(spark, facts_path)
-    shared_dir(spark)
     touched = rows.where(F.col(ROLE) != KEPT).select(*KEY).distinct()
-    fresh = actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics).checkpoint(eager=True)
+    derived = f"{run_folder(spark, 'derived')}/daily_action"
+    actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics).write.parquet(derived)
+    fresh = spark.read.parquet(derived)
     facts = read_actions_table(spark, facts_path)
-    stored = facts.join(touched, list(KEY), "left_semi").select(*ACTION_COLUMNS)
-    changed = fresh.exceptAll(stored).select("day").union(stored.exceptAll(fresh).select("day"))
+    now, before = _day_digests(fresh), _day_digests(facts.join(touched, list(KEY), "left_semi"))
+    changed = now.exceptAll(before).select("day").union(before.exceptAll(now).select("day"))
     days = [r[0] for r in changed.distinct().collect()]
     if not days:
         return
@@ -134,6 +135,18 @@ def _refresh_facts(
     _finish_facts(spark, facts_path)
 
 
+def _day_digests(actions: DataFrame) -> DataFrame:
+    """Per day, the number of rows and the sums of both halves of their 64-bit
+    hashes, which differ (but for a chance of about 2^-64) if any row does."""
+    # A hash passes over NULLs, so it is also told where they are.
+    row = F.xxhash64(*ACTION_COLUMNS, *[F.col(c).isNull() for c in ACTION_COLUMNS])
+    return actions.select("day", row.alias("_h")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.shiftright("_h", 32)).alias("high"),
+        F.sum(F.col("_h").bitwiseAND(0xFFFFFFFF)).alias("low"),
+    )
+
+
 def _finish_facts(spark: SparkSession, facts_path: str) -> None:
     rows = staged_rows(spark, facts_path)
     if rows is not None:
