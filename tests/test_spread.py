@@ -22,6 +22,7 @@ CATALOG = "gameid long, game_name string, gametype string, prod string"
 
 JOBS = {
     "cube": revenue_cube,
+    "breadth": lambda a: player_timeseries(a, features=["ngame_hist", "nprod_hist"]),
 }
 
 
