@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import is_play
+from playerlens.operators.spread import spread
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 
@@ -40,8 +41,8 @@ def play_gaps(actions: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     ``playerd2playgame`` / ``playerd2playgametype``: the same within the row's
     game / game type, NULL when that value is NULL.
     """
-    play = actions.where(is_play("type", semantics)).select(*GAP_KEY).distinct()
-    return _with_gaps(play.withColumn("_play", F.lit(True))).drop("_play")
+    play = spread(actions.where(is_play("type", semantics)).select(*GAP_KEY), *GAP_KEY).distinct()
+    return _with_gaps(spread(play, *KEY).withColumn("_play", F.lit(True))).drop("_play")
 
 
 def _with_gaps(tuples: DataFrame) -> DataFrame:

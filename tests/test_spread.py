@@ -21,6 +21,7 @@ SCHEMA = (
 CATALOG = "gameid long, game_name string, gametype string, prod string"
 
 JOBS = {
+    "gaps": play_gaps,
     "cube": revenue_cube,
     "breadth": lambda a: player_timeseries(a, features=["ngame_hist", "nprod_hist"]),
 }
