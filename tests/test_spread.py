@@ -21,6 +21,7 @@ SCHEMA = (
 CATALOG = "gameid long, game_name string, gametype string, prod string"
 
 JOBS = {
+    "copies": distinct_with_copies,
     "gaps": play_gaps,
     "cube": revenue_cube,
     "breadth": lambda a: player_timeseries(a, features=["ngame_hist", "nprod_hist"]),
@@ -45,3 +46,9 @@ def test_tasks_follow_the_size_of_the_input(actions, monkeypatch, capsys, job):
     JOBS[job](actions).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan and any(f", {n})" in plan for n in range(50, 54))
+
+
+def test_rows_from_no_file_are_left_to_spark(spark):
+    rows = spark.createDataFrame([(1, 2), (1, 2), (3, 4)], "a long, b long")
+    assert spread.input_bytes(rows) == 0
+    assert sorted(map(tuple, distinct_with_copies(rows).collect())) == [(1, 2, 2), (3, 4, 1)]
