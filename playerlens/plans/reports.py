@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import is_play, to_date_lit
+from playerlens.operators.dedupe import distinct_with_copies
 from playerlens.semantics import DEFAULT, KEY, Semantics
 
 # Action types the source system defines; anything else is unknown.
@@ -106,7 +107,7 @@ def snapshot_reconcile(
 def daily_action_quality(actions: DataFrame, game_catalog: DataFrame) -> DataFrame:
     """Per day data-quality counts: rows, repeated rows, NULL amounts,
     unknown types, non-canonical channels and games missing from the catalog."""
-    groups = actions.groupBy(*actions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = distinct_with_copies(actions, "_n")
     known_games = game_catalog.select(F.col("gameid").alias("_known")).distinct()
     groups = groups.join(known_games, groups["objgameid"] == known_games["_known"], "left")
     n = F.col("_n")

@@ -22,6 +22,7 @@ CATALOG = "gameid long, game_name string, gametype string, prod string"
 
 JOBS = {
     "copies": distinct_with_copies,
+    "quality": lambda a: daily_action_quality(a, a.sparkSession.createDataFrame([], CATALOG)),
     "gaps": play_gaps,
     "cube": revenue_cube,
     "breadth": lambda a: player_timeseries(a, features=["ngame_hist", "nprod_hist"]),
