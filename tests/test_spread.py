@@ -26,6 +26,7 @@ JOBS = {
     "gaps": play_gaps,
     "cube": revenue_cube,
     "breadth": lambda a: player_timeseries(a, features=["ngame_hist", "nprod_hist"]),
+    "per_distinct": lambda a: player_timeseries(a, features=["wagConvHist_byGameId"]),
 }
 
 
