@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
 from playerlens.operators.partitions import gathered, mark_applied, replace_parts, stage, staged_rows, table_exists, write_parts
+from playerlens.operators.spread import spread
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # Order of the tie-break after ingest_ts, as the feed's owners define it.
@@ -55,11 +56,16 @@ def latest_per_event(rows: DataFrame) -> DataFrame:
     """One row per event id by the winner rule.
 
     ``max`` over a struct compares field by field with NULLs lowest, which is
-    exactly "sorts last, NULLs first"; it is a partial aggregate, so repeated
-    deliveries collapse on the map side before the exchange.
+    exactly "sorts last, NULLs first".
     """
-    best = rows.groupBy("event_id").agg(F.max(_version()).alias("_w"))
-    return best.select("event_id", "_w.*").select(*EVENT_COLUMNS)
+    return _latest(rows, "_w").select("event_id", "_w.*").select(*EVENT_COLUMNS)
+
+
+def _latest(rows: DataFrame, name: str) -> DataFrame:
+    """The winning version of each event id. Spark sorts rows to find the greatest
+    struct, so they are dealt out first: few ids repeat, and whole rows would be
+    sorted before the shuffle and again after it."""
+    return spread(rows, "event_id").groupBy("event_id").agg(F.max(_version()).alias(name))
 
 
 def _version() -> Column:
@@ -85,7 +91,7 @@ KEPT, NEW, OLD = "kept", "new", "old"
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored events, one row per id, and incoming versions as rows with a role.
     Each side is shuffled once, however much of the table a delivery touches."""
-    new = incoming.groupBy("event_id").agg(F.max(_version()).alias("_new"))
+    new = _latest(incoming, "_new")
     both = stored.select("event_id", _version().alias("_stored")).join(new, "event_id", "full_outer")
     role = F.when(F.col("_new").isNull(), KEPT).otherwise(NEW)
     winner = F.struct(F.greatest("_stored", "_new").alias("_w"), role.alias(ROLE))

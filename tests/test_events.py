@@ -236,3 +236,9 @@ def test_brand_days_follow_from_player_days(spark):
 def test_events_of_a_players_day_meet_once_for_sessions(spark, capsys):
     day_sessions(frame(spark, FIRST)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_versions_are_sorted_once(spark, capsys):
+    latest_per_event(spark.createDataFrame([ev(1, 1, 1), ev(1, 1, 2)], EVENTS_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Sort [event_id") == 1 and plan.count("Exchange hashpartitioning(event_id") == 1
