@@ -42,6 +42,7 @@ from playerlens.operators.events import (
     with_event_day,
 )
 from playerlens.operators.partitions import replace_parts
+from playerlens.operators.spread import spread
 from playerlens.plans.event_jobs import ingest
 from playerlens.semantics import DEFAULT, KEY, Semantics
 from playerlens.sources.events import read_events_stream
@@ -144,15 +145,13 @@ def _joined_sessions(parts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def day_sessions(clean: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     """Play sessions of each player within each UTC day."""
-    play = with_event_day(clean).where(is_play("type", semantics)).select(
-        *KEY, F.col(DAY_COL).alias("day"), "event_ts", "amount", "win"
+    events = with_event_day(clean).where(is_play("type", semantics)).select(
+        *KEY, F.col(DAY_COL).alias("day"), F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
+        F.lit(1).cast("long").alias("n_events"),
+        *[F.coalesce(a, F.lit(0).cast("decimal(18,2)")).alias(b) for a, b in (("amount", "wagered"), ("win", "won"))],
     )
-    # Events of a player's day meet once, for the sums and for the order.
-    events = play.repartition(*KEY, "day").groupBy(*KEY, "day", F.col("event_ts").alias("session_start")).agg(
-        F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("n_events"),
-        *[F.sum(F.coalesce(a, F.lit(0))).cast("decimal(28,2)").alias(b) for a, b in (("amount", "wagered"), ("win", "won"))],
-    )
-    return _joined_sessions(events, (*KEY, "day"))
+    # Events of a player's day meet once, each as a session of its own.
+    return _joined_sessions(spread(events, *KEY, "day"), (*KEY, "day"))
 
 
 def player_running_kpis(player_day: DataFrame) -> DataFrame:
