@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import to_date_lit
+from playerlens.llm.tables import written
 from playerlens.plans.profile import player_profile
 from playerlens.plans.timeseries import player_timeseries
 from playerlens.semantics import DEFAULT, KEY, Semantics
@@ -152,6 +153,8 @@ def churn_model(actions: DataFrame, cutoff, semantics: Semantics = DEFAULT) -> D
         .fillna(0.0)
         .withColumn("holdout", holdout_flag())
     )
+    # Scaling, fitting and scoring each read the features: the KPIs are computed once.
+    data = written(data, "churn_features")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw"),

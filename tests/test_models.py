@@ -27,3 +27,8 @@ def test_churn_scores_every_player(spark):
     place = held["churn_score"].rank()
     yes, no = held["churned"].eq(1).sum(), held["churned"].eq(0).sum()
     assert (place[held["churned"] == 1].sum() - yes * (yes + 1) / 2) / (yes * no) > 0.85
+
+
+def test_churn_kpis_are_computed_once(spark):
+    read = data_jobs.churn_model(spark, data_dir("sf0.001")).inputFiles()
+    assert read and not [f for f in read if "daily_action" in f]
