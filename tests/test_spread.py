@@ -50,6 +50,12 @@ def test_tasks_follow_the_size_of_the_input(actions, monkeypatch, capsys, job):
     assert "REPARTITION_BY_NUM" in plan and any(f", {n})" in plan for n in range(50, 54))
 
 
+def test_every_shuffle_of_amounts_per_distinct_game_follows_the_input(actions, capsys):
+    JOBS["per_distinct"](actions).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_rows_from_no_file_are_left_to_spark(spark):
     rows = spark.createDataFrame([(1, 2), (1, 2), (3, 4)], "a long, b long")
     assert spread.input_bytes(rows) == 0
