@@ -65,22 +65,32 @@ def ftrl(
     the weights, ``l1`` how much evidence a weight needs, ``l2`` shrinks it."""
     bias = 1 << FEATURE_BITS
     z, n = np.zeros(bias + 1), np.zeros(bias + 1)
-    least = np.full(bias + 1, l1)
-    least[bias] = 0
 
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        kept = np.abs(z[at]) > least[at]
-        return np.where(kept, (np.sign(z[at]) * least[at] - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2), 0)
+    def weights(z: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and values of the weights that aren't zero; the bias comes last."""
+        enough = np.abs(z) > l1
+        enough[-1] = z[-1] != 0
+        at = np.flatnonzero(enough)
+        least = np.where(at == len(z) - 1, 0, l1)
+        return at, (np.sign(z[at]) * least - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     order = np.random.default_rng(5)
+    rows = [np.append(r, bias) for r in rows]
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
-            at = np.append(rows[i], bias)
-            w = weights(at)
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
-            z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
-            n[at] += g * g
-    w = weights(slice(None))
+            # Few weights of a row aren't zero: only these need roots and quotients.
+            row = rows[i]
+            z_row, n_row = z[row], n[row]
+            at, some = weights(z_row, n_row)
+            w = np.zeros(len(row))
+            w[at] = some
+            g = 1 / (1 + np.exp(-min(max(w.sum(), -30), 30))) - labels[i]
+            z_new = z_row + g
+            z_new[at] = z_row[at] + (g - (np.sqrt(n_row[at] + g * g) - np.sqrt(n_row[at])) / alpha * some)
+            z[row], n[row] = z_new, n_row + g * g
+    at, some = weights(z, n)
+    w = np.zeros(bias + 1)
+    w[at] = some
     used = np.flatnonzero(w[:bias])
     return ToxicityModel(used, w[used].astype(np.float32), float(w[bias]))
 

@@ -28,7 +28,7 @@ from playerlens.llm.quality import MEASURES, judged_by_host
 from playerlens.llm.repeats import remove_repeats
 from playerlens.llm.sentencepieces import encoded_digests
 from playerlens.llm.token_counts import END, PieceCounter, token_counts
-from playerlens.llm.toxicity import score_toxicity, train_toxicity
+from playerlens.llm.toxicity import ftrl, score_toxicity, train_toxicity
 from playerlens.llm.whitening import whiten
 
 WORD = "[^\x20\x09-\x0D]+"
@@ -223,6 +223,29 @@ def test_toxicity_on_held_out_rows(spark, docs, none):
     assert {x["score"] for x in score_toxicity(docs, empty).collect()} == {0.5}
 
 
+def test_toxicity_weights_follow_the_formula():
+    """FTRL-proximal with every weight of a row worked out at each step."""
+    r, order, bias = np.random.default_rng(3), np.random.default_rng(5), -1
+    rows = [np.unique(r.integers(0, 60, 15)) for _ in range(300)]
+    labels = np.array([float(7 in row) for row in rows])
+    z, n = collections.defaultdict(float), collections.defaultdict(float)
+
+    def weight(f, alpha=3.0, beta=1.0, l1=3.0):
+        least = 0 if f == bias else l1
+        return (np.sign(z[f]) * least - z[f]) / ((beta + n[f] ** 0.5) / alpha) if abs(z[f]) > least else 0.0
+
+    for _ in range(4):
+        for i in order.permutation(len(rows)):
+            w = {f: weight(f) for f in [*rows[i].tolist(), bias]}
+            g = 1 / (1 + np.exp(-sum(w.values()))) - labels[i]
+            for f in w:
+                z[f] += g - ((n[f] + g * g) ** 0.5 - n[f] ** 0.5) / 3.0 * w[f]
+                n[f] += g * g
+    model = ftrl(rows, labels)
+    assert model.feature.tolist() == [f for f in range(60) if weight(f)] and 7 in model.feature
+    assert np.allclose(model.weight, [weight(f) for f in model.feature.tolist()], atol=1e-5) and abs(model.bias - weight(bias)) < 1e-6
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     rows = [(i, r.normal(size=8).astype("float32").tolist()) for i in range(400)] + [(i, [1.0] * 8) for i in range(400, 460)]
