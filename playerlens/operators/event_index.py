@@ -37,12 +37,14 @@ def add_to_index(places: DataFrame, table_path: str) -> None:
     rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(index_path(table_path))
 
 
-def indexed_places(ids: DataFrame, table_path: str) -> DataFrame:
+def indexed_places(ids: DataFrame, table_path: str, known: "Column | None" = None) -> DataFrame:
     """(event_id, event_day) of the ids that were ever stored, read from their
-    buckets alone."""
+    buckets alone, without places for which ``known`` holds."""
     spark = ids.sparkSession
     if not table_exists(spark, index_path(table_path)):
         return spark.createDataFrame([], f"event_id long, {DAY_COL} date")
     buckets = [r[0] for r in ids.select(_bucket()).distinct().collect()]
     index = spark.read.schema(SCHEMA).parquet(index_path(table_path)).where(F.col("bucket").isin(buckets))
+    if known is not None:
+        index = index.where(~known)
     return index.join(ids.select("event_id"), "event_id", "left_semi").select("event_id", DAY_COL)

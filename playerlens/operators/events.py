@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
-from playerlens.operators.partitions import gathered, mark_applied, replace_parts, stage, staged_rows, table_exists, write_parts
+from playerlens.operators.partitions import gathered, mark_applied, part_values, replace_parts, stage, staged_rows, table_exists, write_parts
 from playerlens.operators.spread import spread
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
@@ -74,9 +74,13 @@ def _version() -> Column:
     return F.struct("ingest_ts", *TIE_BREAK, *rest)
 
 
+def _utc_day(ts: Column) -> Column:
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def with_event_day(df: DataFrame) -> DataFrame:
     """UTC calendar day of ``event_ts``, independent of the session time zone."""
-    return df.withColumn(DAY_COL, F.to_date(F.to_utc_timestamp(F.col("event_ts"), F.current_timezone())))
+    return df.withColumn(DAY_COL, _utc_day(F.col("event_ts")))
 
 
 CLEAN_SCHEMA = T.StructType(list(EVENTS_SCHEMA.fields) + [T.StructField(DAY_COL, T.DateType())])
@@ -86,6 +90,8 @@ CLEAN_SCHEMA = T.StructType(list(EVENTS_SCHEMA.fields) + [T.StructField(DAY_COL,
 # of an incoming event id, or an earlier version that is no longer valid.
 ROLE = "role"
 KEPT, NEW, OLD = "kept", "new", "old"
+# Whether the day of a staged row held its event id before.
+INDEXED = "indexed"
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -93,12 +99,14 @@ def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Each side is shuffled once, however much of the table a delivery touches."""
     new = _latest(incoming, "_new")
     both = stored.select("event_id", _version().alias("_stored")).join(new, "event_id", "full_outer")
+    latest = F.greatest("_stored", "_new")
+    same_day = F.coalesce(_utc_day(F.col("_stored.event_ts")) == _utc_day(latest["event_ts"]), F.lit(False))
     role = F.when(F.col("_new").isNull(), KEPT).otherwise(NEW)
-    winner = F.struct(F.greatest("_stored", "_new").alias("_w"), role.alias(ROLE))
-    replaced = F.struct(F.col("_stored").alias("_w"), F.lit(OLD).alias(ROLE))
+    winner = F.struct(latest.alias("_w"), role.alias(ROLE), same_day.alias(INDEXED))
+    replaced = F.struct(F.col("_stored").alias("_w"), F.lit(OLD).alias(ROLE), F.lit(True).alias(INDEXED))
     again = F.col("_stored").isNotNull() & F.col("_new").isNotNull()
     rows = both.select("event_id", F.inline(F.when(again, F.array(winner, replaced)).otherwise(F.array(winner))))
-    return with_event_day(rows.select("event_id", "_w.*", ROLE)).select(*EVENT_COLUMNS, DAY_COL, ROLE)
+    return with_event_day(rows.select("event_id", "_w.*", ROLE, INDEXED)).select(*EVENT_COLUMNS, DAY_COL, ROLE, INDEXED)
 
 
 def upsert_events(
@@ -121,8 +129,11 @@ def upsert_events(
         # The day list is bounded by the calendar, so it is brought to the
         # driver and turned into a literal filter that prunes the scan to those
         # day partitions for the full rows.
-        earlier_days = indexed_places(incoming.select("event_id"), table_path).select(DAY_COL)
-        days = _days(with_event_day(incoming).select(DAY_COL).union(earlier_days))
+        days = _days(with_event_day(incoming))
+        # Days that are read anyway need no look into the index.
+        if part_values(spark, table_path, DAY_COL) - {str(d) for d in days}:
+            earlier = indexed_places(incoming.select("event_id"), table_path, F.col(DAY_COL).isin(days))
+            days += _days(earlier)
         rows = _merged(current.where(F.col(DAY_COL).isin(days)), incoming)
     elif refresh is None:
         # Nothing to lose and nothing to refresh: if this write fails, landing the
@@ -130,7 +141,7 @@ def upsert_events(
         write_parts(gathered(with_event_day(latest_per_event(incoming)), DAY_COL), table_path, DAY_COL)
         return
     else:
-        rows = with_event_day(latest_per_event(incoming)).withColumn(ROLE, F.lit(NEW))
+        rows = with_event_day(latest_per_event(incoming)).withColumns({ROLE: F.lit(NEW), INDEXED: F.lit(False)})
     stage(rows, table_path, DAY_COL)
     _finish_upsert(spark, table_path, refresh)
 
@@ -140,11 +151,10 @@ def _finish_upsert(spark: SparkSession, table_path: str, refresh) -> None:
     if rows is None:
         return
     # Before the table changes: an id may be indexed too early, never too late.
-    places = rows.where(F.col(ROLE) == NEW).join(rows.where(F.col(ROLE) == OLD), ["event_id", DAY_COL], "left_anti")
-    add_to_index(places, table_path)
+    add_to_index(rows.where(~F.col(INDEXED)), table_path)
     stays = F.col(ROLE) != OLD
     emptied = [r[0] for r in rows.groupBy(DAY_COL).agg(F.max(stays).alias("_stays")).where("NOT _stays").collect()]
-    replace_parts(rows.where(stays).drop(ROLE), table_path, DAY_COL, emptied, staged=True)
+    replace_parts(rows.where(stays).drop(ROLE, INDEXED), table_path, DAY_COL, emptied, staged=True)
     if refresh:
         refresh(rows)
     mark_applied(spark, table_path)

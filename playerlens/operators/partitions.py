@@ -32,6 +32,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
 
+def part_values(spark: SparkSession, path: str, part: str) -> set[str]:
+    """Values of the partitions that a table has, as its folders name them."""
+    fs, folder = _folder(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return {n.removeprefix(f"{part}=") for n in names if n.startswith(f"{part}=")}
+
+
 def gathered(df: DataFrame, part: str) -> DataFrame:
     """Shuffle rows by partition value, so each lands in few files instead of one
     per task and value; with adaptive execution on, Spark splits a value that is

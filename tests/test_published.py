@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playerlens.operators import events
 from playerlens.operators.event_index import index_path, indexed_places
 from playerlens.operators.events import read_clean
 from playerlens.operators.snapshot import build_snapshot
@@ -59,3 +60,12 @@ def test_index_reads_only_the_buckets_of_the_ids(spark, feed):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=) ", plan)
     assert spark.read.parquet(index_path(path)).where(F.col("event_id") == 7).count() == 2
+
+
+def test_days_that_are_read_anyway_are_not_looked_up(spark, feed, monkeypatch):
+    feed("one", [ev(i, 1 + i % 3, 10) for i in range(1, 20)])
+    monkeypatch.setattr(events, "indexed_places", lambda *_: pytest.fail("looked into the index"))
+    # Made-up corrections: event 1 moves from day 2 to day 1, event 4 stays on day 2.
+    feed("two", [ev(1, 1, 12), ev(4, 2, 12), ev(30, 3, 12)])
+    index = spark.read.parquet(index_path(f"{feed.base}/clean")).where("event_id IN (1, 4, 30)")
+    assert sorted((r["event_id"], r["event_day"].day) for r in index.collect()) == [(1, 1), (1, 2), (4, 2), (30, 3)]
