@@ -24,7 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerlens.operators.event_index import DAY_COL, add_to_index, index_path, indexed_places
-from playerlens.operators.partitions import gathered, mark_applied, part_values, replace_parts, stage, staged_rows, table_exists, write_parts
+from playerlens.operators.partitions import (
+    gathered,
+    is_unfinished,
+    mark_applied,
+    part_values,
+    replace_parts,
+    stage,
+    staged_rows,
+    table_exists,
+    unfinished,
+    write_parts,
+)
 from playerlens.operators.spread import spread
 from playerlens.sources.events import EVENT_COLUMNS, EVENTS_SCHEMA
 
@@ -117,12 +128,14 @@ def upsert_events(
 ) -> None:
     """Merge valid incoming rows into the clean table at ``table_path``.
 
-    ``refresh`` brings derived tables up to date. It gets the staged rows: the
-    whole content of every touched day (``role`` kept or new) and the versions
-    replaced (``role`` old). It may run again after a failure.
+    ``refresh`` brings derived tables up to date. It gets the staged rows, or those
+    of a new table: the whole content of every touched day (``role`` kept or new)
+    and the versions replaced (``role`` old). It may run again after a failure.
     """
     _finish_upsert(spark, table_path, refresh)
-    if table_exists(spark, table_path):
+    if not table_exists(spark, table_path):
+        _first_load(spark, incoming, table_path, refresh)
+    else:
         current = _current(spark, table_path)
         if not table_exists(spark, index_path(table_path)):
             add_to_index(current, table_path)
@@ -134,19 +147,32 @@ def upsert_events(
         if part_values(spark, table_path, DAY_COL) - {str(d) for d in days}:
             earlier = indexed_places(incoming.select("event_id"), table_path, F.col(DAY_COL).isin(days))
             days += _days(earlier)
-        rows = _merged(current.where(F.col(DAY_COL).isin(days)), incoming)
-    elif refresh is None:
-        # Nothing to lose and nothing to refresh: if this write fails, landing the
-        # delivery again completes it. The index is built when first needed.
-        write_parts(gathered(with_event_day(latest_per_event(incoming)), DAY_COL), table_path, DAY_COL)
+        stage(_merged(current.where(F.col(DAY_COL).isin(days)), incoming), table_path, DAY_COL)
+        _finish_upsert(spark, table_path, refresh)
+
+
+def _first_load(spark: SparkSession, incoming: DataFrame, table_path: str, refresh) -> None:
+    """Write a new table. There is nothing to lose, so nothing is staged: if the
+    write fails, landing the delivery again completes it. The index is built when
+    first needed."""
+    rows = gathered(with_event_day(latest_per_event(incoming)), DAY_COL)
+    if refresh is None:
+        write_parts(rows, table_path, DAY_COL)
         return
-    else:
-        rows = with_event_day(latest_per_event(incoming)).withColumns({ROLE: F.lit(NEW), INDEXED: F.lit(False)})
-    stage(rows, table_path, DAY_COL)
-    _finish_upsert(spark, table_path, refresh)
+    with unfinished(spark, table_path):
+        write_parts(rows, table_path, DAY_COL)
+        _refresh_all(spark, table_path, refresh)
+
+
+def _refresh_all(spark: SparkSession, table_path: str, refresh) -> None:
+    if table_exists(spark, table_path):
+        refresh(_current(spark, table_path).withColumns({ROLE: F.lit(NEW), INDEXED: F.lit(False)}))
 
 
 def _finish_upsert(spark: SparkSession, table_path: str, refresh) -> None:
+    if refresh and is_unfinished(spark, table_path):
+        with unfinished(spark, table_path):
+            _refresh_all(spark, table_path, refresh)
     rows = staged_rows(spark, table_path)
     if rows is None:
         return

@@ -10,12 +10,19 @@ An overwrite that fails half-way can lose a partition. Tables whose new rows
 depend on their old ones are first written in full beside the table
 (:func:`stage`), and replaced from there. After a failure the staged rows are
 still whole, and :func:`staged_rows` returns them until :func:`mark_applied`.
+Tables that can be computed anew from others need no such copy: a note beside
+the table (:func:`unfinished`) tells that this has to be done.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+UNFINISHED, FINISHED = 0, 1
+
 
 def _folder(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,6 +39,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(folder))
 
 
+@contextmanager
+def unfinished(spark: SparkSession, path: str) -> Iterator[None]:
+    """Note beside the table at ``path`` that work on it is under way, until the
+    work has succeeded."""
+    _write_note(spark, path, UNFINISHED)
+    yield
+    _write_note(spark, path, FINISHED)
+
+
+def _note(spark: SparkSession, path: str):
+    return _folder(spark, f"{path.rstrip('/')}_state")
+
+
+def _write_note(spark: SparkSession, path: str, state: int) -> None:
+    fs, note = _note(spark, path)
+    out = fs.create(note, True)
+    out.write(state)
+    out.close()
+
+
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether work on the table at ``path`` was begun and has not succeeded."""
+    fs, note = _note(spark, path)
+    if not fs.exists(note):
+        return False
+    found = fs.open(note)
+    state = found.read()
+    found.close()
+    return state != FINISHED
+
+
 def part_values(spark: SparkSession, path: str, part: str) -> set[str]:
     """Values of the partitions that a table has, as its folders name them."""
     fs, folder = _folder(spark, path)

@@ -70,7 +70,8 @@ def derive_action_columns(rows: DataFrame, semantics: Semantics = DEFAULT) -> Da
     """
     play = is_play("type", semantics)
     # One narrow lookup, so the full rows are shuffled once.
-    tuples = rows.groupBy(*GAP_KEY).agg(F.max(F.coalesce(play, F.lit(False))).alias("_play"))
+    played = rows.select(*GAP_KEY, F.coalesce(play, F.lit(False)).alias("_play"))
+    tuples = spread(played, *GAP_KEY).groupBy(*GAP_KEY).agg(F.max("_play").alias("_play"))
     seniority = F.datediff("day", F.min("day").over(Window.partitionBy(*KEY))).cast("int")
     lookup = _with_gaps(tuples).withColumn("playerseniority", seniority)
     found = lookup.select(*[F.col(c).alias(f"_{c}") for c in GAP_KEY], "playerseniority", *GAPS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.columns import calendar_window, to_date_lit
+from playerlens.operators.spread import spread
 from playerlens.semantics import KEY
 
 SNAPSHOT_GROUP = ("type", "channel", "prod", "gameid")
@@ -27,15 +28,17 @@ def build_snapshot(actions: DataFrame, as_of) -> DataFrame:
         F.col("wherechannel").alias("channel"),
         F.col("objprod").alias("prod"),
         F.col("objgameid").alias("gameid"),
-        F.coalesce(F.col("magnvalconv"), F.lit(0)).alias("_wag"),
-        F.coalesce(F.col("magnwinconv"), F.lit(0)).alias("_win"),
+        F.col("magnvalconv").alias("_wag"),
+        F.col("magnwinconv").alias("_win"),
     )
 
     def total(col: str, cond=None):
-        v = F.col(col) if cond is None else F.when(cond, F.col(col)).otherwise(F.lit(0))
-        return F.sum(v).cast("decimal(28,2)")
+        # A sum passes over NULLs, which is cheaper than adding zeros.
+        v = F.col(col) if cond is None else F.when(cond, F.col(col))
+        return F.coalesce(F.sum(v), F.lit(0)).cast("decimal(28,2)")
 
     aggs = [total("_wag").alias("waghistconv"), total("_win").alias("winhistconv")]
     aggs += [total("_wag", calendar_window(n, last)).alias(f"wag{h}conv") for h, n in _HORIZONS]
     aggs += [total("_win", calendar_window(n, last)).alias(f"win{h}conv") for h, n in _HORIZONS]
-    return rows.groupBy(*KEY, *SNAPSHOT_GROUP).agg(*aggs)
+    # Most groups have a single row, so gathering them before the shuffle gains nothing.
+    return spread(rows, *KEY, *SNAPSHOT_GROUP).groupBy(*KEY, *SNAPSHOT_GROUP).agg(*aggs)

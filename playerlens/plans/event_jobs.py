@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from playerlens.operators.events import (
     DAY_COL,
     KEPT,
+    NEW,
+    OLD,
     ROLE,
     append_quarantine,
     read_clean,
@@ -27,15 +30,17 @@ from playerlens.operators.events import (
 )
 from playerlens.operators.partitions import (
     gathered,
-    mark_applied,
-    stage,
-    staged_rows,
+    is_unfinished,
+    part_values,
+    replace_parts,
     table_exists,
+    unfinished,
     write_parts,
 )
 from playerlens.operators.prepare import derive_action_columns
+from playerlens.operators.spread import few
 from playerlens.semantics import DEFAULT, KEY, Semantics
-from playerlens.session import run_folder
+from playerlens.session import run_folder, together
 from playerlens.sources.events import read_events
 
 ACTION_COLUMNS = (
@@ -44,6 +49,9 @@ ACTION_COLUMNS = (
     "playerd2playgametype",
 )
 
+# Columns of an event that its action row takes over, apart from its day.
+FACT_SOURCES = (*KEY, "event_id", "type", "channel", "gameid", "prod", "gametype", "amount", "win")
+
 
 def ingest(
     spark: SparkSession, delivery: DataFrame, clean_path: str, quarantine_path: str, batch: str, refresh=None
@@ -98,13 +106,14 @@ def merge_late_events(
     early event shifts seniority and the next gaps), the re-derived rows are
     compared with the stored ones day by day, and only the day partitions where a
     row changes are rewritten. ``also`` refreshes further tables from the same
-    staged rows, see :func:`upsert_events`.
+    staged rows at the same time, see :func:`upsert_events`.
     """
 
     def refresh(rows: DataFrame) -> None:
-        _refresh_facts(spark, rows, clean_path, facts_path, semantics)
+        steps = [lambda: _refresh_facts(spark, rows, clean_path, facts_path, semantics)]
         if also:
-            also(rows)
+            steps.append(lambda: also(rows))
+        together(spark, *steps)
 
     ingest(spark, delivery, clean_path, quarantine_path, batch, refresh)
 
@@ -113,47 +122,61 @@ def _refresh_facts(
     spark: SparkSession, rows: DataFrame, clean_path: str, facts_path: str, semantics: Semantics
 ) -> None:
     clean = read_clean(spark, clean_path)
-    if not table_exists(spark, facts_path):
-        stage(actions_from_events(clean, semantics), facts_path, "day")
-        _finish_facts(spark, facts_path)
+    stored = _days_of(spark, facts_path, "day")
+    if not stored or is_unfinished(spark, facts_path):
+        _replace_facts(actions_from_events(clean, semantics), facts_path, stored)
         return
-    _finish_facts(spark, facts_path)
-    touched = rows.where(F.col(ROLE) != KEPT).select(*KEY).distinct()
-    derived = f"{run_folder(spark, 'derived')}/daily_action"
-    actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics).write.parquet(derived)
-    fresh = spark.read.parquet(derived)
+    derived = run_folder(spark, "derived")
+    rows.where(F.col(ROLE) != KEPT).select(*KEY).distinct().write.parquet(f"{derived}/players")
+    touched = few(spark.read.parquet(f"{derived}/players"))
+    fresh = actions_from_events(clean.join(touched, list(KEY), "left_semi"), semantics)
     facts = read_actions_table(spark, facts_path)
-    now, before = _day_digests(fresh), _day_digests(facts.join(touched, list(KEY), "left_semi"))
-    changed = now.exceptAll(before).select("day").union(before.exceptAll(now).select("day"))
-    days = [r[0] for r in changed.distinct().collect()]
+    # Where events came, went or were corrected the facts change for certain; other days are compared.
+    events = rows.withColumnRenamed(DAY_COL, "day")
+    days = _changed_days(*(events.where(F.col(ROLE) == role) for role in (NEW, OLD)), FACT_SOURCES)
+    others = (stored | _days_of(spark, clean_path, DAY_COL)) - days
+    if others:
+        fresh.write.parquet(f"{derived}/daily_action")
+        fresh = spark.read.parquet(f"{derived}/daily_action")
+        other = F.col("day").isin(others)
+        before = facts.where(other).join(touched, list(KEY), "left_semi")
+        days |= _changed_days(fresh.where(other), before, ACTION_COLUMNS)
     if not days:
         return
     keep = facts.where(F.col("day").isin(days)).join(touched, list(KEY), "left_anti")
-    blank = spark.createDataFrame([(d,) for d in days], fresh.select("day").schema)
-    result = keep.unionByName(fresh.where(F.col("day").isin(days))).unionByName(blank, allowMissingColumns=True)
-    stage(result, facts_path, "day")
-    _finish_facts(spark, facts_path)
+    _replace_facts(keep.unionByName(fresh.where(F.col("day").isin(days))), facts_path, days)
+
+
+def _days_of(spark: SparkSession, path: str, part: str) -> set[dt.date]:
+    """Days that a table has partitions for."""
+    return {dt.date.fromisoformat(d) for d in part_values(spark, path, part)} if table_exists(spark, path) else set()
+
+
+def _replace_facts(actions: DataFrame, facts_path: str, days: set[dt.date]) -> None:
+    """Replace these days. If that fails, the next merge derives all facts anew."""
+    with unfinished(actions.sparkSession, facts_path):
+        replace_parts(actions, facts_path, "day", sorted(days))
 
 
-def _day_digests(actions: DataFrame) -> DataFrame:
+def _changed_days(now: DataFrame, before: DataFrame, columns: Sequence[str]) -> set[dt.date]:
+    """Days on which the rows of two tables differ in these columns."""
+    one, other = (_day_digests(t, columns) for t in (now, before))
+    changed = one.exceptAll(other).select("day").union(other.exceptAll(one).select("day"))
+    return {r[0] for r in changed.distinct().collect()}
+
+
+def _day_digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per day, the number of rows and the sums of both halves of their 64-bit
     hashes, which differ (but for a chance of about 2^-64) if any row does."""
     # A hash passes over NULLs, so it is also told where they are.
-    row = F.xxhash64(*ACTION_COLUMNS, *[F.col(c).isNull() for c in ACTION_COLUMNS])
-    return actions.select("day", row.alias("_h")).groupBy("day").agg(
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return rows.select("day", row.alias("_h")).groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.shiftright("_h", 32)).alias("high"),
         F.sum(F.col("_h").bitwiseAND(0xFFFFFFFF)).alias("low"),
     )
 
 
-def _finish_facts(spark: SparkSession, facts_path: str) -> None:
-    rows = staged_rows(spark, facts_path)
-    if rows is not None:
-        write_parts(rows, facts_path, "day")
-        mark_applied(spark, facts_path)
-
-
 def ingest_folder(spark: SparkSession, feed_path: str, out: "str | None" = None) -> dict[str, str]:
     """Land a whole feed folder as one delivery; returns the table locations."""
     base = out or run_folder(spark, "ingest")

@@ -25,8 +25,10 @@ from playerlens.functions.columns import to_date_lit
 from playerlens.operators.events import DAY_COL, KEPT, OLD, ROLE
 from playerlens.operators.partitions import replace_parts, table_exists
 from playerlens.operators.snapshot import build_snapshot
+from playerlens.operators.spread import few
 from playerlens.plans.dated_profiles import event_days, profile_of_days, with_seniority
 from playerlens.semantics import DEFAULT, KEY, Semantics
+from playerlens.session import together
 
 #: Longest horizon that ends on the day of a profile or snapshot.
 LONGEST_HORIZON = 30
@@ -81,13 +83,20 @@ class PublishedProfiles:
         days = self.player_days().where(until)
         if due is not None:
             due.write.parquet(f"{path}/due")
-            due = self.spark.read.parquet(f"{path}/due")
+            due = few(self.spark.read.parquet(f"{path}/due"))
             days, actions = (t.join(due, list(KEY), "left_semi") for t in (days, actions))
-        for name, fresh in (("profile", profile_of_days(with_seniority(days), as_of)), ("player_profile", build_snapshot(actions, as_of))):
+
+        def write(name: str, fresh: DataFrame) -> None:
             if due is not None:
                 kept = self.spark.read.parquet(f"{last['path']}/{name}").join(due, list(KEY), "left_anti")
                 fresh = fresh.unionByName(kept)
             fresh.write.parquet(f"{path}/{name}")
+
+        together(
+            self.spark,
+            lambda: write("profile", profile_of_days(with_seniority(days), as_of)),
+            lambda: write("player_profile", build_snapshot(actions, as_of)),
+        )
         row = (number, dt.date.fromisoformat(str(as_of)), path, time.time_ns())
         listed = self.spark.createDataFrame([row], "number long, as_of date, path string, listed long")
         listed.coalesce(1).write.mode("append").parquet(f"{self.base}/publications")

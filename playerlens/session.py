@@ -6,7 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -54,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/playerlens/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run steps that don't depend on each other at the same time, so that one
+    uses the cores that the last tasks of another leave idle. All are awaited,
+    also if one fails; its error is then raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -2,14 +2,16 @@
 
 import datetime as dt
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from playerlens.operators import events
+from playerlens.operators import events, partitions
 from playerlens.operators.event_index import index_path, indexed_places
 from playerlens.operators.events import read_clean
 from playerlens.operators.snapshot import build_snapshot
+from playerlens.plans import event_jobs
 from playerlens.plans.dated_profiles import profile_as_of
 from playerlens.plans.event_jobs import actions_from_events, merge_late_events, read_actions_table
 from playerlens.plans.published import PublishedProfiles
@@ -69,3 +71,32 @@ def test_days_that_are_read_anyway_are_not_looked_up(spark, feed, monkeypatch):
     feed("two", [ev(1, 1, 12), ev(4, 2, 12), ev(30, 3, 12)])
     index = spark.read.parquet(index_path(f"{feed.base}/clean")).where("event_id IN (1, 4, 30)")
     assert sorted((r["event_id"], r["event_day"].day) for r in index.collect()) == [(1, 1), (1, 2), (4, 2), (30, 3)]
+
+
+def test_facts_and_further_tables_are_refreshed_at_the_same_time(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(event_jobs, "_refresh_facts", lambda *_: both.wait())
+    clean, bad, facts = (f"{tmp_path}/{name}" for name in ("clean", "bad", "facts"))
+    merge_late_events(spark, frame(spark, [ev(1, 1, 10)]), clean, bad, facts, "one", also=lambda _: both.wait())
+
+
+def test_failed_facts_are_derived_anew_by_the_next_delivery(feed, monkeypatch):
+    write = partitions.write_parts
+
+    def failing(df, path, part):
+        if path.endswith("facts"):
+            # A made-up failure that loses the rows of all days it was to replace.
+            write(df.where("playerid IS NULL"), path, part)
+            raise OSError("made-up failure")
+        write(df, path, part)
+
+    def fails(name, rows):
+        monkeypatch.setattr(partitions, "write_parts", failing)
+        with pytest.raises(OSError):
+            feed(name, rows)
+        monkeypatch.setattr(partitions, "write_parts", write)
+
+    fails("one", [ev(i, 1 + i % 3, 10, player=i % 4) for i in range(1, 13)])
+    feed("two", [ev(20, 2, 11, player=1)])
+    fails("three", [ev(21, 3, 11, player=2)])
+    feed("four", [ev(22, 1, 11, player=3)])
